@@ -150,21 +150,34 @@ def _map_strings(texts: pd.Series, fn) -> pd.Series:
     return texts.map(lambda s: None if s is None else fn(s))
 
 
-@F.pandas_udf("string")
-def _clean_text_long(texts: pd.Series) -> pd.Series:
-    return _map_strings(texts, clean_text_py)
+def _strip_with(name: str):
+    pat = _py_patterns()[name]
+    return lambda s: pat.sub("", s)
 
 
-@F.pandas_udf("string")
-def _strip_urls_long(texts: pd.Series) -> pd.Series:
-    pat = _py_patterns()["url"]
-    return _map_strings(texts, lambda s: pat.sub("", s))
+@functools.lru_cache(maxsize=None)
+def _long_udf(kind: str):
+    """Arrow-batched UDF applying one Python-side rule (created on first use,
+    when a session exists)."""
+    fn = clean_text_py if kind == "clean" else _strip_with(kind)
+
+    @F.pandas_udf("string")
+    def apply(texts: pd.Series) -> pd.Series:
+        return _map_strings(texts, fn)
+
+    return apply
+
+
+def _clean_text_long(c: Column) -> Column:
+    return _long_udf("clean")(c)
+
+
+def _strip_urls_long(c: Column) -> Column:
+    return _long_udf("url")(c)
 
 
-@F.pandas_udf("string")
-def _strip_emoticons_long(texts: pd.Series) -> pd.Series:
-    pat = _py_patterns()["emoticon"]
-    return _map_strings(texts, lambda s: pat.sub("", s))
+def _strip_emoticons_long(c: Column) -> Column:
+    return _long_udf("emoticon")(c)
 
 
 # The single rules by name, in the order clean_text applies them.

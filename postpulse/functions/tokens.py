@@ -12,6 +12,8 @@ bucket counts computed here line up with the feature vectors the models see.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -124,8 +126,7 @@ def _cached_bucket(term: str) -> int:
     return b
 
 
-@F.pandas_udf("buckets array<int>, counts array<double>")
-def _bucket_counts(token_lists: pd.Series) -> pd.DataFrame:
+def _bucket_counts_batch(token_lists: pd.Series) -> pd.DataFrame:
     buckets_out, counts_out = [], []
     for toks in token_lists:
         if toks is None or len(toks) == 0:
@@ -139,8 +140,13 @@ def _bucket_counts(token_lists: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"buckets": buckets_out, "counts": counts_out})
 
 
+@functools.lru_cache(maxsize=None)
+def _bucket_counts_udf():
+    return F.pandas_udf(_bucket_counts_batch, "buckets array<int>, counts array<double>")
+
+
 def bucket_counts(tokens: Column | str) -> Column:
     """Per-row hashed term counts as array<struct<bucket INT, term_count DOUBLE>>,
-    buckets ascending; collisions add up. Only the 10,000-bucket space is used."""
-    r = _bucket_counts(_col(tokens))
+    buckets ascending; collisions add up."""
+    r = _bucket_counts_udf()(_col(tokens))
     return F.arrays_zip(r["buckets"].alias("bucket"), r["counts"].alias("term_count"))
