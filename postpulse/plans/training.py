@@ -61,6 +61,7 @@ def _finish(df: DataFrame, prepared: list[_Prepared]) -> DataFrame:
 
 
 def _post_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)  # makes sure the checkpoint folder is set
     posts = tables.posts(spark, data_dir)
     return posts.select("id_str", "fetched_at", FT.filtered_tokens(clean_text("full_text")).alias("filtered"))
 
@@ -96,9 +97,9 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
     tweet_id, label, bucket, weight. The fitted IDF table is saved under
     ``model_dir`` (a fresh shared folder by default) to weight new text the
     same way."""
+    model_dir = model_dir or shared_dir(spark, "models", "idf", fresh=True)
     corpus = C.training_corpus(tables.posts(spark, data_dir), tables.scores(spark, data_dir))
     docs = corpus.select("tweet_id", "label", FT.filtered_tokens("full_text").alias("filtered")).checkpoint(eager=True)
-    model_dir = model_dir or shared_dir(spark, "models", "idf", fresh=True)
     FT.idf_weights(docs, "filtered").write.mode("errorifexists").parquet(model_dir)
     idf = spark.read.parquet(model_dir)
     counts = FT.hashed_term_counts(docs, "filtered", ["tweet_id", "label"])

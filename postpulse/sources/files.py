@@ -19,6 +19,8 @@ SCORE_SCHEMA = T.StructType(
     [T.StructField("tweet_id", T.StringType()), T.StructField("sentiment", T.FloatType())]
 )
 POST_FIELDS = ("full_text", "id_str", "created_at")
+# Timestamps in JSON Lines files, with microseconds and a zone offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 POST_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in POST_FIELDS])
 
 # The shard number of a file: a 'shard=N' folder, else the last digit run in
@@ -40,18 +42,24 @@ def _with_shard(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(shard_of_path(F.col("_metadata.file_path")).alias("shard"), *columns)
 
 
-def read_scores_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_scores_csv(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = "\n") -> DataFrame:
     """Headerless comma-separated score files, parsed permissively under the
     declared schema: a non-numeric score is null, extra fields are ignored,
     missing ones are null, blank lines are skipped and a stray header is an
-    ordinary row. Columns: tweet_id, sentiment, shard."""
-    df = (
+    ordinary row. Columns: tweet_id, sentiment, shard.
+
+    Records end at a line feed only (``line_sep``), so a carriage return inside
+    a quoted ID survives and files stay splittable across tasks; pass
+    ``line_sep=None`` to let CR, LF and CRLF all end a record."""
+    reader = (
         spark.read.schema(SCORE_SCHEMA)
         .option("mode", "PERMISSIVE")
         .option("header", False)
         .option("recursiveFileLookup", True)
-        .csv(_paths(paths))
     )
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    df = reader.csv(_paths(paths))
     out = _with_shard(df, ["tweet_id", "sentiment"])
     return out.select("tweet_id", "sentiment", "shard")
 
@@ -75,24 +83,39 @@ def read_posts_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def read_posts_jsonl(
-    spark: SparkSession, paths: str | Sequence[str], keep_malformed: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    keep_malformed: bool = False,
+    schema: T.StructType = POST_SCHEMA,
 ) -> DataFrame:
-    """JSON Lines post files under the declared three-field schema; every other
-    field is skipped by the parser. With ``keep_malformed`` a fourth string
-    column ``_corrupt_record`` holds the text of lines that are not JSON
-    objects (split them off with :func:`malformed_lines`)."""
-    schema = POST_SCHEMA
-    if keep_malformed:
-        schema = schema.add(T.StructField("_corrupt_record", T.StringType()))
-    df = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("recursiveFileLookup", True)
-        .json(_paths(paths))
+    """JSON Lines post files under a declared schema (by default the three
+    fields full_text, id_str, created_at); every other field is skipped by the
+    parser, a missing field is null, blank lines are skipped and malformed
+    lines are left out unless ``keep_malformed``.
+
+    Files are read as text lines (splittable) and parsed with ``from_json``.
+    With ``keep_malformed`` a column ``_corrupt_record`` holds the text of
+    lines that are not JSON objects, null for good lines; split them off with
+    :func:`malformed_lines`. Columns: shard, the schema's fields."""
+    fields = [f.name for f in schema.fields if f.name != "shard"]
+    parse_schema = T.StructType([f for f in schema.fields if f.name != "shard"]).add(
+        T.StructField("_corrupt_record", T.StringType())
+    )
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt_record",
+        "timestampFormat": JSON_TIMESTAMP_FORMAT,
+    }
+    lines = spark.read.option("recursiveFileLookup", True).text(_paths(paths))
+    lines = lines.where(F.length(F.trim(F.col("value"))) > 0)
+    parsed = lines.select(
+        shard_of_path(F.col("_metadata.file_path")).alias("shard"),
+        F.from_json(F.col("value"), parse_schema, options).alias("r"),
     )
-    cols = list(POST_FIELDS) + (["_corrupt_record"] if keep_malformed else [])
-    return _with_shard(df, cols)
+    if not keep_malformed:
+        parsed = parsed.where(F.col("r._corrupt_record").isNull())
+    cols = fields + (["_corrupt_record"] if keep_malformed else [])
+    return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def malformed_lines(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,14 +17,20 @@ ROOT = "postpulse"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    d = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when
+    only the setting is present. A ``local[...]`` session, whose one machine is
+    the whole cluster, gets a fresh folder on that machine when neither is set;
+    any other master must name a shared folder."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf and sc.master.startswith("local"):
+            conf = tempfile.mkdtemp(prefix="postpulse-checkpoints-")
+        if not conf:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
+        sc.setCheckpointDir(conf)
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
