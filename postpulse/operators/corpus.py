@@ -37,10 +37,11 @@ def with_label(scores: DataFrame) -> DataFrame:
 
 
 def _fraction_of(label, fractions: dict[int, float]):
-    expr = F.lit(None).cast("double")
+    """The keep fraction of a label, one map lookup (null for other labels)."""
+    pairs = []
     for k, f in sorted(fractions.items()):
-        expr = F.when(label == k, F.lit(float(f))).otherwise(expr)
-    return expr
+        pairs += [F.lit(int(k)), F.lit(float(f))]
+    return F.create_map(*pairs)[label]
 
 
 def sample_keep(tweet_id, label, fractions=SAMPLE_FRACTIONS, seed: int = 0):

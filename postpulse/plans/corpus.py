@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import corpus as C
+from postpulse.operators.layout import spread
 from postpulse.plans import duck as D
 from postpulse.plans.text import duck_clean
 from postpulse.sources import tables
@@ -25,7 +26,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.training_corpus(tables.posts(spark, data_dir), tables.scores(spark, data_dir))
+    posts = spread(tables.posts(spark, data_dir).select("id_str", "full_text"))
+    return C.training_corpus(posts, tables.scores(spark, data_dir))
 
 
 def corpus_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

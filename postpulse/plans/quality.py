@@ -16,7 +16,10 @@ def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.validate_posts(tables.posts(spark, data_dir))
+    from postpulse.operators.layout import spread
+
+    cols = ["id_str", "id", "full_text", "created_at", "fetched_at", "shard"]
+    return Q.validate_posts(spread(tables.posts(spark, data_dir).select(*cols)))
 
 
 def duplicate_score_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,29 +21,46 @@ from postpulse.operators import corpus as C
 from postpulse.operators import features as FT
 from postpulse.operators import metrics as M
 from postpulse.operators import models as MD
+from postpulse.operators.layout import by_key, spread
 from postpulse.operators.posts import latest_post_versions
 from postpulse.sources import tables
 from postpulse.workspace import shared_dir
 
 
+def corpus_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post columns the corpus needs, spread over the cluster's cores."""
+    return spread(tables.posts(spark, data_dir).select("id_str", "full_text"))
+
+
 def split_corpus(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """The training corpus with a ``split`` column, written to the shared
     checkpoint folder. ``partitions`` optionally hash-partitions it by post ID."""
-    corpus = C.training_corpus(tables.posts(spark, data_dir), tables.scores(spark, data_dir))
-    if partitions:
-        corpus = corpus.repartition(partitions, "tweet_id")
+    corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
+    corpus = by_key(corpus, partitions, "tweet_id")
     shared_dir(spark)  # fails early when no shared folder is set
     return C.train_test_split(corpus).checkpoint(eager=True)
 
 
+# Rows per partition of the cached training features. Every iteration of a
+# model fit runs one task per partition and aggregates a gradient of
+# 10,000 values per task, so partitions are sized by rows, not left at the
+# corpus layout.
+TRAIN_ROWS_PER_PARTITION = 100_000
+
+
 class _Prepared:
     """Train and test feature rows of one split, train rows cached."""
 
     def __init__(self, split: DataFrame, kind: str = "tfidf"):
         self.train_rows = split.where(F.col("split") == "train")
         self.test_rows = split.where(F.col("split") == "test")
+        self.n_train = self.train_rows.count()
         self.features = FT.fit_features(self.train_rows, kind)
-        self.train = self.features.transform(self.train_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = max(1, -(-self.n_train // TRAIN_ROWS_PER_PARTITION))
+        train = self.features.transform(self.train_rows)
+        if parts < train.rdd.getNumPartitions():
+            train = train.coalesce(parts)
+        self.train = train.persist(StorageLevel.MEMORY_AND_DISK)
         self.test = self.features.transform(self.test_rows)
 
     def release(self) -> None:
@@ -62,7 +79,7 @@ def _finish(df: DataFrame, prepared: list[_Prepared]) -> DataFrame:
 
 def _post_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)  # makes sure the checkpoint folder is set
-    posts = tables.posts(spark, data_dir)
+    posts = spread(tables.posts(spark, data_dir).select("id_str", "fetched_at", "full_text"))
     return posts.select("id_str", "fetched_at", FT.filtered_tokens(clean_text("full_text")).alias("filtered"))
 
 
@@ -98,7 +115,7 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
     ``model_dir`` (a fresh shared folder by default) to weight new text the
     same way."""
     model_dir = model_dir or shared_dir(spark, "models", "idf", fresh=True)
-    corpus = C.training_corpus(tables.posts(spark, data_dir), tables.scores(spark, data_dir))
+    corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
     docs = corpus.select("tweet_id", "label", FT.filtered_tokens("full_text").alias("filtered")).checkpoint(eager=True)
     FT.idf_weights(docs, "filtered").write.mode("errorifexists").parquet(model_dir)
     idf = spark.read.parquet(model_dir)
@@ -107,7 +124,8 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = C.training_corpus(tables.posts(spark, data_dir), tables.scores(spark, data_dir))
+    """The 20 most frequent terms of each class of the training corpus."""
+    corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
     docs = corpus.select("label", FT.filtered_tokens("full_text").alias("filtered"))
     return FT.top_terms_by_label(docs, "filtered")
 
@@ -194,9 +212,8 @@ def train_and_evaluate(
 
 
 def _metrics_row(prep: _Prepared, metrics: DataFrame) -> DataFrame:
-    n_train = prep.train.count()
     return metrics.select(
-        F.lit(n_train).cast("long").alias("n_train"),
+        F.lit(prep.n_train).cast("long").alias("n_train"),
         F.col("n").alias("n_test"),
         "accuracy",
         "weighted_precision",
