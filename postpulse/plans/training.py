@@ -23,19 +23,33 @@ from postpulse.operators import metrics as M
 from postpulse.operators import models as MD
 from postpulse.operators.layout import by_key, spread
 from postpulse.operators.posts import latest_post_versions
+from postpulse.operators.shards import select_shards
 from postpulse.sources import tables
 from postpulse.workspace import shared_dir
 
 
-def corpus_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
     """The post columns the corpus needs, spread over the cluster's cores."""
-    return spread(tables.posts(spark, data_dir).select("id_str", "full_text"))
+    posts = tables.posts(spark, data_dir)
+    if shards:
+        posts = select_shards(posts, tables.manifest(spark, data_dir), "posts", *shards)
+    return spread(posts.select("id_str", "full_text"))
 
 
-def split_corpus(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+def corpus_scores(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    scores = tables.scores(spark, data_dir)
+    if shards:
+        scores = select_shards(scores, tables.manifest(spark, data_dir), "scores", *shards)
+    return scores
+
+
+def split_corpus(
+    spark: SparkSession, data_dir: str, partitions: int | None = None, shards: tuple[int, int] | None = None
+) -> DataFrame:
     """The training corpus with a ``split`` column, written to the shared
-    checkpoint folder. ``partitions`` optionally hash-partitions it by post ID."""
-    corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
+    checkpoint folder. ``partitions`` optionally hash-partitions it by post
+    ID; ``shards`` = (first, last) restricts it to those score and post files."""
+    corpus = C.training_corpus(corpus_posts(spark, data_dir, shards), corpus_scores(spark, data_dir, shards))
     corpus = by_key(corpus, partitions, "tweet_id")
     shared_dir(spark)  # fails early when no shared folder is set
     return C.train_test_split(corpus).checkpoint(eager=True)
@@ -198,12 +212,16 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    partitions: int | None = None,
+    shards: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Train the one-vs-rest SVM on TF-IDF (IDF from train rows only) and
     report n_train, n_test and the four test metrics. The classifier (with
     its feature stages) is saved under ``model_dir``."""
-    prep = _Prepared(split_corpus(spark, data_dir, partitions))
+    prep = _Prepared(split_corpus(spark, data_dir, partitions, shards))
     clf = MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest")
     if model_dir:
         clf.save(model_dir)
@@ -277,3 +295,29 @@ def predicted_daily_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (day, predicted class) of the unscored posts: n_posts."""
     preds = score_unlabeled_posts(spark, data_dir)
     return preds.groupBy(day_of("tweet_id").alias("day"), "prediction").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """spark-submit entry point: train and evaluate the classifier on the
+    score and post files of a shard range, print the metrics, and save the
+    model and the metrics row."""
+    import argparse
+
+    ap = argparse.ArgumentParser(prog="postpulse.plans.training", description="Train and evaluate the sentiment classifier.")
+    ap.add_argument("--data", required=True, help="folder of the input tables")
+    ap.add_argument("--out", required=True, help="output folder for model/ and metrics/")
+    ap.add_argument("--shards", default="1-4", help="shard range, e.g. 1-4")
+    ap.add_argument("--partitions", type=int, default=None, help="hash-partition the corpus by post ID")
+    args = ap.parse_args(argv)
+    first, _, last = args.shards.partition("-")
+    spark = SparkSession.builder.appName("postpulse train and evaluate").getOrCreate()
+    metrics = train_and_evaluate(
+        spark, args.data, f"{args.out}/model", args.partitions, (int(first), int(last or first))
+    )
+    metrics.write.mode("errorifexists").parquet(f"{args.out}/metrics")
+    for row in metrics.collect():
+        print(row.asDict())
+
+
+if __name__ == "__main__":
+    main()

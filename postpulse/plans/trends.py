@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import trends as T
+from postpulse.operators.shards import select_shards
 from postpulse.plans import duck as D
 from postpulse.sources import tables
 
@@ -38,12 +39,55 @@ def daily_volume(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFra
     return T.daily_volume(tables.id_lines(spark, data_dir), tz)
 
 
-def trend_report(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    return T.trend_report(tables.scores(spark, data_dir), tables.id_lines(spark, data_dir), tz)
-
-
-def trend_series(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    return T.trend_series(tables.scores(spark, data_dir), tables.id_lines(spark, data_dir), tz)
+def _inputs(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None):
+    scores, ids = tables.scores(spark, data_dir), tables.id_lines(spark, data_dir)
+    if shards:
+        manifest = tables.manifest(spark, data_dir)
+        scores = select_shards(scores, manifest, "scores", *shards)
+        ids = select_shards(ids, manifest, "ids", *shards)
+    return scores, ids
+
+
+def trend_report(
+    spark: SparkSession, data_dir: str, tz: str = "UTC", shards: tuple[int, int] | None = None
+) -> DataFrame:
+    """Daily mean sentiment next to daily volume, ordered by day (null last);
+    optionally over the score and ID files of ``shards`` = (first, last) only."""
+    return T.trend_report(*_inputs(spark, data_dir, shards), tz)
+
+
+def trend_series(
+    spark: SparkSession, data_dir: str, tz: str = "UTC", shards: tuple[int, int] | None = None
+) -> DataFrame:
+    """Both daily series in chart-ready long form."""
+    return T.trend_series(*_inputs(spark, data_dir, shards), tz)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """spark-submit entry point: write the trend report (Parquet) and the two
+    chart-ready series (one CSV file with a header; one row per day and
+    series) under --out."""
+    import argparse
+
+    ap = argparse.ArgumentParser(prog="postpulse.plans.trends", description="Daily sentiment and volume trends.")
+    ap.add_argument("--data", required=True, help="folder of the input tables")
+    ap.add_argument("--out", required=True, help="output folder")
+    ap.add_argument("--shards", default="1-30", help="shard range, e.g. 1-30")
+    ap.add_argument("--tz", default="UTC", help="time zone of the calendar days")
+    args = ap.parse_args(argv)
+    first, _, last = args.shards.partition("-")
+    shards = (int(first), int(last or first))
+    spark = SparkSession.builder.appName("postpulse trend report").getOrCreate()
+    trend_report(spark, args.data, args.tz, shards).write.mode("errorifexists").parquet(f"{args.out}/report")
+    series = trend_series(spark, args.data, args.tz, shards)
+    # The series have one row per day, so one file is small whatever the input size.
+    series.orderBy("series", "position").coalesce(1).write.mode("errorifexists").option("header", True).csv(
+        f"{args.out}/series"
+    )
+
+
+if __name__ == "__main__":
+    main()
 
 
 def rolling_sentiment_trend(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
