@@ -17,7 +17,7 @@ ID_TIMESTAMP_SHIFT = 22
 
 # Characters trimmed from both ends of ID text: code points 0 to 32
 # (space, tab, CR, LF and the other control characters).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 # What is left must be a plain decimal integer with an optional sign.
 _DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 def parse_id(text: Column | str) -> Column:
     """ID text -> BIGINT, or null when the trimmed text is not a plain decimal
     integer inside the signed 64-bit range. Never fails the job."""
-    t = F.regexp_replace(_col(text), _EDGE_CONTROLS, "")
+    t = F.trim(_col(text), F.lit(_EDGE_CONTROLS))
     return F.when(t.rlike(_DECIMAL_INTEGER), t.try_cast("long"))
 
 

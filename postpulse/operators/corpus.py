@@ -89,16 +89,24 @@ def training_corpus(
 def corpus_label_counts(
     posts: DataFrame, scores: DataFrame, fractions=SAMPLE_FRACTIONS, seed: int = 0
 ) -> DataFrame:
-    """Labelled pairs per label before and after the sample, in one join and
-    one aggregation: label, n_before, n_after, kept_share."""
+    """Labelled pairs per label before and after the sample: label,
+    n_before, n_after, kept_share.
+
+    Pairs are counted, not built: each side is first reduced to counts per
+    ID (and label), so an ID with very many rows on both sides costs one row
+    per side, and the pair count of an ID is the product of its counts."""
     s = scores.select("tweet_id", sentiment_label("sentiment").alias("label")).where(
-        F.col("label").isNotNull()
+        F.col("label").isNotNull() & F.col("tweet_id").isNotNull()
     )
     s = s.withColumn("kept", sample_keep(F.col("tweet_id"), F.col("label"), fractions, seed).cast("long"))
-    p = posts.select("id_str")
-    pairs = p.join(s, p["id_str"] == s["tweet_id"], "inner")
+    per_score = s.groupBy("tweet_id", "label").agg(F.count(F.lit(1)).alias("n_s"), F.sum("kept").alias("kept_s"))
+    per_post = posts.where(F.col("id_str").isNotNull()).groupBy("id_str").agg(F.count(F.lit(1)).alias("n_p"))
+    pairs = per_post.join(per_score, per_post["id_str"] == per_score["tweet_id"], "inner")
     return (
         pairs.groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n_before"), F.sum("kept").alias("n_after"))
+        .agg(
+            F.sum(F.col("n_p") * F.col("n_s")).alias("n_before"),
+            F.sum(F.col("n_p") * F.col("kept_s")).alias("n_after"),
+        )
         .select("label", "n_before", "n_after", (F.col("n_after") / F.col("n_before")).alias("kept_share"))
     )

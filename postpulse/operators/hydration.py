@@ -29,7 +29,7 @@ def fetched_ids(posts: DataFrame) -> DataFrame:
 def hydrate(ids: DataFrame, posts: DataFrame) -> DataFrame:
     """Every fetched copy of a post whose ID is listed: tweet_id, id_str,
     full_text, created_at, fetched_at. Repeated lines do not multiply rows."""
-    listed = ids.select(parse_id("value").alias("tweet_id")).where(F.col("tweet_id").isNotNull())
+    listed = ids.select(parse_id("value").alias("tweet_id")).where(F.col("tweet_id").isNotNull()).distinct()
     p = posts.select(
         parse_id("id_str").alias("tweet_id"), "id_str", "full_text", "created_at", "fetched_at"
     ).where(F.col("tweet_id").isNotNull())
@@ -70,11 +70,20 @@ def hydration_coverage(ids: DataFrame, posts: DataFrame, tz: str = "UTC") -> Dat
 
 def fetched_vs_deleted_sentiment(scores: DataFrame, posts: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per (day, fetched): score rows with a parseable ID and the mean of
-    their usable scores, fetched meaning a post with that ID exists."""
-    rows = scores.select(parse_id("tweet_id").alias("pid"), usable_score("sentiment").alias("s")).where(
-        F.col("pid").isNotNull()
+    their usable scores, fetched meaning a post with that ID exists.
+
+    Score rows are first reduced to one row per ID (row count, score sum and
+    count); the join then sees each ID once, and the reduction's partitioning
+    by ID is reused by the join."""
+    per_id = (
+        scores.select(parse_id("tweet_id").alias("pid"), usable_score("sentiment").alias("s"))
+        .where(F.col("pid").isNotNull())
+        .groupBy("pid")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("sum_s"), F.count("s").alias("n_s"))
     )
-    flagged = _with_fetched(rows, posts)
-    return flagged.groupBy(day_of("pid", tz).alias("day"), "fetched").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("s").alias("avg_sentiment")
+    flagged = _with_fetched(per_id, posts)
+    return (
+        flagged.groupBy(day_of("pid", tz).alias("day"), "fetched")
+        .agg(F.sum("n").alias("n_rows"), F.sum("sum_s").alias("sum_s"), F.sum("n_s").alias("n_s"))
+        .select("day", "fetched", "n_rows", F.when(F.col("n_s") > 0, F.col("sum_s") / F.col("n_s")).alias("avg_sentiment"))
     )
