@@ -37,19 +37,31 @@ def filtered_tokens(text) -> F.Column:
 def hashed_term_counts(docs: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame:
     """One row per (document, bucket with a positive count): ``keep`` columns,
     bucket, term_count. Documents without tokens give no rows."""
-    counted = docs.select(*keep, TK.bucket_counts(tokens_col).alias("bc"))
-    return counted.select(*keep, F.inline("bc"))
+    return explode_bucket_counts(with_bucket_counts(docs, tokens_col, keep), keep)
+
+
+def explode_bucket_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
+    return docs.select(*keep, F.inline("bc"))
+
+
+def with_bucket_counts(docs: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``bc``, the document's hashed term counts, so the
+    hash runs once for both the IDF and the weighted counts."""
+    return docs.select(*keep, TK.bucket_counts(tokens_col).alias("bc"))
 
 
 def idf_weights(docs: DataFrame, tokens_col: str, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Per bucket occurring in a document: doc_freq and
     idf = ln((N + 1) / (doc_freq + 1)), or 0 when doc_freq < min_doc_freq.
-    Every row is a document, empty ones included (they count in N).
+    Every row is a document, empty ones included (they count in N)."""
+    return idf_from_bucket_counts(with_bucket_counts(docs, tokens_col, []), min_doc_freq)
+
 
-    Each document contributes its distinct buckets plus a marker bucket -1, so
-    one aggregation yields both the document frequencies and N."""
-    with_bc = docs.select(TK.bucket_counts(tokens_col).alias("bc"))
-    buckets = with_bc.select(
+def idf_from_bucket_counts(docs: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """IDF from documents carrying ``bc``. Each document contributes its
+    distinct buckets plus a marker bucket -1, so one aggregation yields both
+    the document frequencies and N."""
+    buckets = docs.select(
         F.explode(F.array_union(F.array(F.lit(-1)), F.col("bc.bucket"))).alias("bucket")
     )
     df = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import corpus as C
-from postpulse.operators.layout import spread
 from postpulse.plans import duck as D
 from postpulse.plans.text import duck_clean
 from postpulse.sources import tables
@@ -25,9 +24,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.train_test_split(tables.scores(spark, data_dir).select("tweet_id", "sentiment"))
 
 
-def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = spread(tables.posts(spark, data_dir).select("id_str", "full_text"))
-    return C.training_corpus(posts, tables.scores(spark, data_dir))
+def training_corpus(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """The cleaned, labelled and sampled corpus, optionally from the score
+    and post files of ``shards`` = (first, last) only (a listed shard with no
+    rows is an error)."""
+    from postpulse.plans.training import corpus_posts, corpus_scores
+
+    return C.training_corpus(corpus_posts(spark, data_dir, shards), corpus_scores(spark, data_dir, shards))
 
 
 def corpus_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,20 @@ def flatten_posts(
     return rows
 
 
+def flatten_post_files(
+    spark: SparkSession, jsonl_paths, target: str, resume: bool = False
+) -> list[int]:
+    """The same job over raw JSON Lines files of fetched posts (declared
+    three-field schema, shard from each file's name). Returns the shards
+    written."""
+    return sinks.write_posts_tsv(files.read_posts_jsonl(spark, jsonl_paths), target, resume=resume)
+
+
+def extract_id_files(spark: SparkSession, csv_paths, target: str, resume: bool = False) -> list[int]:
+    """``extract_ids`` over raw score CSV files (shard from each file's name)."""
+    return sinks.write_id_text(id_lines_of(files.read_scores_csv(spark, csv_paths)), target, resume=resume)
+
+
 def sink_posts_tsv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the posts as per-shard TSV files into a new folder (an existing
     one is refused) and return the files read back."""
@@ -107,12 +121,18 @@ def _parse_range(text: str | None) -> tuple[int | None, int | None]:
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="postpulse.plans.ingest", description=__doc__.split("\n")[0])
     ap.add_argument("job", choices=["extract-ids", "flatten-posts"])
-    ap.add_argument("--data", required=True, help="folder of the input tables")
+    src = ap.add_mutually_exclusive_group(required=True)
+    src.add_argument("--data", help="folder of the input tables")
+    src.add_argument("--raw", help="raw input files: score CSVs (extract-ids) or post JSON Lines (flatten-posts)")
     ap.add_argument("--out", required=True, help="output folder (one sub-folder per shard)")
     ap.add_argument("--shards", help="shard range such as 1-30")
     ap.add_argument("--resume", action="store_true", help="complete an interrupted run")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"postpulse {args.job}").getOrCreate()
+    if args.raw:
+        raw_job = extract_id_files if args.job == "extract-ids" else flatten_post_files
+        raw_job(spark, args.raw, args.out, args.resume)
+        return
     first, last = _parse_range(args.shards)
     job = extract_ids if args.job == "extract-ids" else flatten_posts
     job(spark, args.data, args.out, first, last, args.resume)

@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.operators import posts as PO
 from postpulse.operators import quality as Q
 from postpulse.plans import duck as D
 from postpulse.sources import tables
+from postpulse.workspace import shared_dir
 
 
-def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.validate_scores(tables.scores(spark, data_dir))
+def validate_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every score row with its first problem (null when valid). Valid rows
+    are written to ``out``/clean, the rest to ``out``/quarantine and the
+    counts per problem and shard to ``out``/report (``out`` is a fresh shared
+    folder by default)."""
+    validated = Q.validate_scores(tables.scores(spark, data_dir))
+    _write_outcome(spark, validated, out or shared_dir(spark, "validated_scores", fresh=True))
+    return validated
 
 
-def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every fetched post (ID, fetch time, shard) with its first problem. The
+    clean posts (all columns) and the quarantined rows are written as in
+    :func:`validate_scores`."""
     from postpulse.operators.layout import spread
 
-    cols = ["id_str", "id", "full_text", "created_at", "fetched_at", "shard"]
-    return Q.validate_posts(spread(tables.posts(spark, data_dir).select(*cols)))
+    posts = spread(tables.posts(spark, data_dir))
+    full = posts.select("*", Q.post_problem().alias("problem"))
+    _write_outcome(spark, full, out or shared_dir(spark, "validated_posts", fresh=True))
+    return Q.validate_posts(posts)
+
+
+def _write_outcome(spark: SparkSession, validated: DataFrame, out: str) -> None:
+    report = Q.write_validated(validated, f"{out}/clean", f"{out}/quarantine")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
 
 
 def duplicate_score_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +76,16 @@ def scan_shard_range(spark: SparkSession, data_dir: str, n: int = 30) -> DataFra
     )
 
 
-def latest_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PO.latest_post_versions(tables.posts(spark, data_dir))
+def latest_post_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One row per post, the latest fetched copy, written as the first
+    version of the current-posts table under ``table`` (a fresh shared folder
+    by default) and returned read back."""
+    from postpulse.operators import upsert
+    from postpulse.sources import versioned
+
+    table = table or shared_dir(spark, "current_posts", fresh=True)
+    upsert.create_table(PO.latest_post_versions(tables.posts(spark, data_dir)), table)
+    return versioned.read_latest(spark, table)
 
 
 VALIDATE_SCORES_SQL = f"""

@@ -110,10 +110,10 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetched post and bucket: id_str, fetched_at, bucket, weight.
     The tokenised posts are written once and read by both passes."""
-    docs = _post_docs(spark, data_dir).checkpoint(eager=True)
-    idf = FT.idf_weights(docs, "filtered")
-    counts = FT.hashed_term_counts(docs, "filtered", ["id_str", "fetched_at"])
-    return FT.tfidf(counts, idf)
+    keep = ["id_str", "fetched_at"]
+    docs = FT.with_bucket_counts(_post_docs(spark, data_dir), "filtered", keep).checkpoint(eager=True)
+    idf = FT.idf_from_bucket_counts(docs)
+    return FT.tfidf(FT.explode_bucket_counts(docs, keep), idf)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +130,12 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
     same way."""
     model_dir = model_dir or shared_dir(spark, "models", "idf", fresh=True)
     corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
-    docs = corpus.select("tweet_id", "label", FT.filtered_tokens("full_text").alias("filtered")).checkpoint(eager=True)
-    FT.idf_weights(docs, "filtered").write.mode("errorifexists").parquet(model_dir)
+    keep = ["tweet_id", "label"]
+    tokens = corpus.select(*keep, FT.filtered_tokens("full_text").alias("filtered"))
+    docs = FT.with_bucket_counts(tokens, "filtered", keep).checkpoint(eager=True)
+    FT.idf_from_bucket_counts(docs).write.mode("errorifexists").parquet(model_dir)
     idf = spark.read.parquet(model_dir)
-    counts = FT.hashed_term_counts(docs, "filtered", ["tweet_id", "label"])
-    return FT.tfidf(counts, idf)
+    return FT.tfidf(FT.explode_bucket_counts(docs, keep), idf)
 
 
 def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,9 @@ def read_posts_jsonl(
 
     Files are read as text lines (splittable) and parsed with ``from_json``.
     With ``keep_malformed`` a column ``_corrupt_record`` holds the text of
-    lines that are not JSON objects, null for good lines; split them off with
-    :func:`malformed_lines`. Columns: shard, the schema's fields."""
+    lines that are not JSON objects (null for good lines) and ``_file`` the
+    file of every line; split them off with :func:`malformed_lines`.
+    Columns: shard, the schema's fields."""
     fields = [f.name for f in schema.fields if f.name != "shard"]
     parse_schema = T.StructType([f for f in schema.fields if f.name != "shard"]).add(
         T.StructField("_corrupt_record", T.StringType())
@@ -110,19 +111,22 @@ def read_posts_jsonl(
     lines = lines.where(F.length(F.trim(F.col("value"))) > 0)
     parsed = lines.select(
         shard_of_path(F.col("_metadata.file_path")).alias("shard"),
+        F.col("_metadata.file_path").alias("_file"),
         F.from_json(F.col("value"), parse_schema, options).alias("r"),
     )
     if not keep_malformed:
         parsed = parsed.where(F.col("r._corrupt_record").isNull())
-    cols = fields + (["_corrupt_record"] if keep_malformed else [])
-    return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in cols])
+        return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in fields])
+    cols = fields + ["_corrupt_record"]
+    return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in cols], "_file")
 
 
 def malformed_lines(df: DataFrame) -> DataFrame:
-    """The lines set aside by ``read_posts_jsonl(keep_malformed=True)``, with
-    their file; the good rows are ``df.where(col('_corrupt_record').isNull())``."""
+    """The lines set aside by ``read_posts_jsonl(keep_malformed=True)``:
+    shard, file, line. The good rows are
+    ``df.where(col('_corrupt_record').isNull()).drop('_corrupt_record', '_file')``."""
     return df.where(F.col("_corrupt_record").isNotNull()).select(
-        "shard", F.col("_corrupt_record").alias("line")
+        "shard", F.col("_file").alias("file"), F.col("_corrupt_record").alias("line")
     )
 
 

@@ -100,7 +100,8 @@ def test_jsonl_reader_ignores_other_fields_and_sets_aside_bad_lines(spark, scrat
         fh.write('{"id_str": "2"}\n')
         fh.write("not json\n")
     df = files.read_posts_jsonl(spark, path, keep_malformed=True).cache()
-    good = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record").collect()
+    good = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record", "_file").collect()
     assert [(r.shard, r.full_text, r.id_str, r.created_at) for r in good] == [(3, "Stay home!\n#safe", "1", "x"), (3, None, "2", None)]
     bad = files.malformed_lines(df).collect()
     assert [(r.shard, r.line) for r in bad] == [(3, "not json")]
+    assert bad[0].file.endswith("posts_03.jsonl")
