@@ -128,7 +128,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--shards", help="shard range such as 1-30")
     ap.add_argument("--resume", action="store_true", help="complete an interrupted run")
     args = ap.parse_args(argv)
-    spark = SparkSession.builder.appName(f"postpulse {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"postpulse {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.raw:
         raw_job = extract_id_files if args.job == "extract-ids" else flatten_post_files
         raw_job(spark, args.raw, args.out, args.resume)

@@ -268,7 +268,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_posts(posts: DataFrame, scores: DataFrame) -> DataFrame:
     """Current post versions whose id_str equals no score row's tweet_id."""
     latest = latest_post_versions(posts)
-    keys = scores.select(F.col("tweet_id").alias("_k")).where(F.col("_k").isNotNull())
+    keys = scores.select(F.col("tweet_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return latest.join(keys, latest["id_str"] == keys["_k"], "left_anti")
 
 
@@ -311,7 +311,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--partitions", type=int, default=None, help="hash-partition the corpus by post ID")
     args = ap.parse_args(argv)
     first, _, last = args.shards.partition("-")
-    spark = SparkSession.builder.appName("postpulse train and evaluate").getOrCreate()
+    spark = SparkSession.builder.appName("postpulse train and evaluate").config("spark.ui.enabled", "false").getOrCreate()
     metrics = train_and_evaluate(
         spark, args.data, f"{args.out}/model", args.partitions, (int(first), int(last or first))
     )

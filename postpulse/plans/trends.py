@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
     first, _, last = args.shards.partition("-")
     shards = (int(first), int(last or first))
-    spark = SparkSession.builder.appName("postpulse trend report").getOrCreate()
+    spark = SparkSession.builder.appName("postpulse trend report").config("spark.ui.enabled", "false").getOrCreate()
     trend_report(spark, args.data, args.tz, shards).write.mode("errorifexists").parquet(f"{args.out}/report")
     series = trend_series(spark, args.data, args.tz, shards)
     # The series have one row per day, so one file is small whatever the input size.

@@ -82,20 +82,49 @@ def published_shards(spark: SparkSession, target: str) -> list[int]:
     return sorted(out)
 
 
+# Rows per output file. A shard with more rows is spread over several files,
+# written by as many tasks, so one large shard never funnels through one task.
+ROWS_PER_FILE = 5_000_000
+
+
+def _files_per_shard(df: DataFrame, rows_per_file: int) -> dict[int, int]:
+    """Number of files for each shard (one small aggregation over the shard
+    column; one row per shard comes back to the driver)."""
+    counts = df.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r.shard: max(1, -(-r.n // rows_per_file)) for r in counts}
+
+
+def _spread_by_shard(df: DataFrame, rows_per_file: int) -> DataFrame:
+    """Hash-partition on (shard, salt) into one partition per planned file, so
+    a small shard is one file and a large one is written by several tasks."""
+    plan = _files_per_shard(df, rows_per_file)
+    total = max(1, sum(plan.values()))
+    split = {k: v for k, v in plan.items() if v > 1}
+    if not split:
+        return df.repartition(total, F.col("shard"))
+    pairs = []
+    for shard, n in split.items():
+        pairs += [F.lit(shard), F.lit(n)]
+    n_files = F.coalesce(F.create_map(*pairs)[F.col("shard")], F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n_files)
+    return df.repartition(total, F.col("shard"), salt)
+
+
 def write_per_shard(
     df: DataFrame,
     target: str,
     fmt: str,
     options: dict[str, str] | None = None,
     resume: bool = False,
-    files_per_shard: int = 1,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> list[int]:
     """Write ``df`` (which has a ``shard`` column) as one folder per shard.
 
     Without ``resume`` an existing target is refused. With ``resume`` shards
-    already published are left alone and filtered out before the write.
-    ``files_per_shard`` spreads a large shard over several files (and tasks);
-    by default each shard becomes exactly one file. Returns the shards written.
+    already published are left alone and filtered out before the write. A
+    shard of up to ``rows_per_file`` rows becomes exactly one file; a larger
+    one is spread over ceil(rows / rows_per_file) files and tasks. Returns the
+    shards written.
     """
     spark = df.sparkSession
     fs = _FileSystem(spark, target)
@@ -105,11 +134,7 @@ def write_per_shard(
             raise FileExistsError(f"output folder already exists: {target}")
         done = published_shards(spark, target)
     todo = df.where(~F.col("shard").isin(done)) if done else df
-    if files_per_shard > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_shard))
-        todo = todo.repartition(F.col("shard"), salt)
-    else:
-        todo = todo.repartition(F.col("shard"))
+    todo = _spread_by_shard(todo, rows_per_file)
     run = f"{STAGING}/{uuid.uuid4().hex}"
     stage_path = f"{target.rstrip('/')}/{run}"
     writer = todo.write.mode("errorifexists").partitionBy("shard").format(fmt)
@@ -131,26 +156,25 @@ def write_per_shard(
 
 
 def write_posts_tsv(
-    posts: DataFrame, target: str, resume: bool = False, files_per_shard: int = 1
+    posts: DataFrame, target: str, resume: bool = False, rows_per_file: int = ROWS_PER_FILE
 ) -> list[int]:
     """Post text, ID and creation time as tab-separated files with a header,
-    one folder (one file by default) per shard. Any text survives: tabs, line
-    feeds, CRLF, quotes, backslashes and outer spaces are kept."""
+    one folder (one file unless the shard is large) per shard. Any text
+    survives: tabs, line feeds, CRLF, quotes, backslashes and outer spaces."""
     df = posts.select("shard", "full_text", "id_str", "created_at")
-    return write_per_shard(df, target, "csv", TSV_OPTIONS, resume, files_per_shard)
+    return write_per_shard(df, target, "csv", TSV_OPTIONS, resume, rows_per_file)
 
 
 def write_id_text(
-    ids: DataFrame, target: str, resume: bool = False, files_per_shard: int = 1
+    ids: DataFrame, target: str, resume: bool = False, rows_per_file: int = ROWS_PER_FILE
 ) -> list[int]:
     """One string column ``value`` as text lines, one folder per shard."""
     df = ids.select("shard", "value")
-    return write_per_shard(df, target, "text", None, resume, files_per_shard)
+    return write_per_shard(df, target, "text", None, resume, rows_per_file)
 
 
-def append_id_text(ids: DataFrame, target: str) -> None:
+def append_id_text(ids: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Append ``value`` lines to the per-shard text output under ``target``,
     keeping what is already there (appending twice doubles every line)."""
-    ids.select("shard", "value").repartition("shard").write.mode("append").partitionBy(
-        "shard"
-    ).text(target)
+    df = _spread_by_shard(ids.select("shard", "value"), rows_per_file)
+    df.write.mode("append").partitionBy("shard").text(target)

@@ -105,3 +105,16 @@ def test_jsonl_reader_ignores_other_fields_and_sets_aside_bad_lines(spark, scrat
     bad = files.malformed_lines(df).collect()
     assert [(r.shard, r.line) for r in bad] == [(3, "not json")]
     assert bad[0].file.endswith("posts_03.jsonl")
+
+
+def test_large_shard_is_spread_over_files(spark, scratch_dir):
+    # Made-up lines: shard 1 holds most rows.
+    rows = [(1, f"{i}") for i in range(50)] + [(2, "a"), (2, "b")]
+    df = spark.createDataFrame(rows, "shard int, value string")
+    target = os.path.join(scratch_dir, "hot")
+    sinks.write_id_text(df, target, rows_per_file=10)
+    hot = [f for f in os.listdir(os.path.join(target, "shard=1")) if f.endswith(".txt")]
+    cold = [f for f in os.listdir(os.path.join(target, "shard=2")) if f.endswith(".txt")]
+    assert len(cold) == 1 and 2 <= len(hot) <= 5
+    back = files.read_id_text(spark, target)
+    assert sorted((r.shard, r.value) for r in back.collect()) == sorted(rows)
