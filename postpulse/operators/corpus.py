@@ -52,9 +52,20 @@ def sample_keep(tweet_id, label, fractions=SAMPLE_FRACTIONS, seed: int = 0):
 
 
 def stratified_sample(
-    labelled: DataFrame, fractions=SAMPLE_FRACTIONS, seed: int = 0, id_col: str = "tweet_id"
+    labelled: DataFrame,
+    fractions=SAMPLE_FRACTIONS,
+    seed: int = 0,
+    id_col: str = "tweet_id",
+    method: str = "hash",
 ) -> DataFrame:
-    """Rows of a labelled table kept by the per-class key-hash sample."""
+    """Rows of a labelled table kept by the per-class sample.
+
+    ``method="hash"`` (default) keeps a row when its ID's key hash is below
+    its label's fraction: reproducible under any partitioning, and all rows of
+    an ID in one class go together. ``method="random"`` uses Spark's
+    per-row Bernoulli sampler (``sampleBy``), which depends on partitioning."""
+    if method == "random":
+        return labelled.where(F.col("label").isNotNull()).sampleBy("label", fractions, seed)
     return labelled.where(sample_keep(F.col(id_col), F.col("label"), fractions, seed))
 
 
@@ -65,13 +76,20 @@ def split_of(tweet_id, train_fraction: float = TRAIN_FRACTION, seed: int = 0):
 
 
 def train_test_split(
-    df: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = 0, id_col: str = "tweet_id"
+    df: DataFrame,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int = 0,
+    id_col: str = "tweet_id",
+    method: str = "hash",
 ) -> DataFrame:
-    """Rows with a non-null ID and their split column; rows of one ID share a
-    split."""
-    return df.where(F.col(id_col).isNotNull()).withColumn(
-        "split", split_of(F.col(id_col), train_fraction, seed)
-    )
+    """Rows with a non-null ID and their split column. With the default key
+    hash, rows of one ID share a split whatever the partitioning;
+    ``method="random"`` uses Spark's ``randomSplit`` instead."""
+    keyed = df.where(F.col(id_col).isNotNull())
+    if method == "random":
+        train, test = keyed.randomSplit([train_fraction, 1 - train_fraction], seed)
+        return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    return keyed.withColumn("split", split_of(F.col(id_col), train_fraction, seed))
 
 
 def training_corpus(

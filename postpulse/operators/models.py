@@ -60,12 +60,14 @@ def label_back(classes: list[int]) -> SQLTransformer:
     )
 
 
-def _estimator(model: str):
+def _estimator(model: str, max_iter: int | None = None):
     common = {"featuresCol": "features", "labelCol": LABEL_INDEX, "predictionCol": PREDICTION_INDEX}
     if model == "svm_one_vs_rest":
-        return OneVsRest(classifier=LinearSVC(**SVM_PARAMS), parallelism=4, **common)
+        params = dict(SVM_PARAMS, **({"maxIter": max_iter} if max_iter else {}))
+        return OneVsRest(classifier=LinearSVC(**params), parallelism=4, **common)
     if model == "logistic_regression":
-        return LogisticRegression(**LOGISTIC_PARAMS, **common)
+        params = dict(LOGISTIC_PARAMS, **({"maxIter": max_iter} if max_iter else {}))
+        return LogisticRegression(**params, **common)
     if model == "naive_bayes":
         return NaiveBayes(**NAIVE_BAYES_PARAMS, **common)
     raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
@@ -97,10 +99,18 @@ class Classifier:
         return self.pipeline.stages[-2]
 
 
-def fit_classifier(train_features: DataFrame, features: PipelineModel, model: str = "svm_one_vs_rest", classes: list[int] | None = None) -> Classifier:
-    """Fit ``model`` on rows that already carry ``features`` and ``label``."""
+def fit_classifier(
+    train_features: DataFrame,
+    features: PipelineModel,
+    model: str = "svm_one_vs_rest",
+    classes: list[int] | None = None,
+    max_iter: int | None = None,
+) -> Classifier:
+    """Fit ``model`` on rows that already carry ``features`` and ``label``;
+    ``max_iter`` overrides the model's iteration limit (e.g. 10 instead of 20
+    for the quicker logistic regression)."""
     classes = classes or seen_classes(train_features)
-    fitted = _estimator(model).fit(index_labels(train_features, classes))
+    fitted = _estimator(model, max_iter).fit(index_labels(train_features, classes))
     return Classifier(PipelineModel(stages=[*features.stages, fitted, label_back(classes)]), classes)
 
 

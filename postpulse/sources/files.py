@@ -34,6 +34,23 @@ def shard_of_path(path: Column) -> Column:
     return F.when(folder != "", folder).otherwise(name).try_cast("int")
 
 
+def shard_files(spark: SparkSession, folder: str, prefix: str, ext: str, first: int, last: int) -> list[str]:
+    """Paths of the files ``<prefix>_<NN>.<ext>`` for shards first..last in
+    ``folder`` (NN zero-padded to two digits), for one multi-path read. A
+    missing shard is an error naming it; ``last < first`` gives no paths."""
+    from postpulse.sources.sinks import _FileSystem
+
+    if last < first:
+        return []
+    fs = _FileSystem(spark, folder)
+    present = set(fs.children())
+    names = [f"{prefix}_{n:02d}.{ext}" for n in range(first, last + 1)]
+    missing = [n for n, name in zip(range(first, last + 1), names) if name not in present]
+    if missing:
+        raise FileNotFoundError(f"{prefix}: shard file(s) missing for shard(s) {', '.join(map(str, missing))}")
+    return [f"{folder.rstrip('/')}/{name}" for name in names]
+
+
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

@@ -78,3 +78,15 @@ def test_missing_shard_is_an_error(spark, odd_dir):
         SH.select_shards(scores, tables.manifest(spark, odd_dir), "scores", 1, 5)
     empty = SH.select_shards(scores, tables.manifest(spark, odd_dir), "scores", 1, 0)
     assert empty.count() == 0 and empty.columns == scores.columns
+
+
+def test_random_sampler_options(spark, odd_dir):
+    s = C.with_label(tables.scores(spark, odd_dir).select("tweet_id", "sentiment"))
+    sample = C.stratified_sample(s, method="random", seed=3)
+    kept = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    total = {r.label: r["count"] for r in s.where("label IS NOT NULL").groupBy("label").count().collect()}
+    for label, n in kept.items():
+        assert 0 < n < total[label]
+    split = C.train_test_split(s, method="random", seed=3)
+    assert split.count() == s.where("tweet_id IS NOT NULL").count()
+    assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}

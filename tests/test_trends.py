@@ -109,3 +109,34 @@ def test_trend_report_is_ordered_with_null_day_last(spark, odd_dir):
     days = [r.day for r in rows]
     assert days[-1] is None
     assert days[:-1] == sorted(days[:-1])
+
+
+def test_sql_functions_match_column_functions(spark, odd_dir):
+    from postpulse.functions import sql
+    from postpulse.sources import tables
+
+    sql.register(spark)
+    tables.scores(spark, odd_dir).createOrReplaceTempView("scores_view")
+    a = spark.sql(
+        "SELECT tweet_id, discretize_sentiment(sentiment) AS l, parse_post_id(tweet_id) AS p, "
+        "post_day(parse_post_id(tweet_id)) AS d FROM scores_view"
+    )
+    b = tables.scores(spark, odd_dir).select(
+        "tweet_id", sentiment_label("sentiment").alias("l"), parse_id("tweet_id").alias("p"),
+        day_of(parse_id("tweet_id")).alias("d"),
+    )
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_shard_files_names_missing_shards(spark, scratch_dir):
+    import os
+
+    from postpulse.sources.files import shard_files
+
+    for n in (1, 2, 4):
+        open(os.path.join(scratch_dir, f"scores_{n:02d}.csv"), "w").close()
+    assert [os.path.basename(p) for p in shard_files(spark, scratch_dir, "scores", "csv", 1, 2)] == [
+        "scores_01.csv", "scores_02.csv"]
+    assert shard_files(spark, scratch_dir, "scores", "csv", 1, 0) == []
+    with pytest.raises(FileNotFoundError, match="3"):
+        shard_files(spark, scratch_dir, "scores", "csv", 1, 4)
