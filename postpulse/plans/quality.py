@@ -81,11 +81,10 @@ def latest_post_versions(spark: SparkSession, data_dir: str, table: str | None =
     version of the current-posts table under ``table`` (a fresh shared folder
     by default) and returned read back."""
     from postpulse.operators import upsert
-    from postpulse.sources import versioned
 
     table = table or shared_dir(spark, "current_posts", fresh=True)
     upsert.create_table(PO.latest_post_versions(tables.posts(spark, data_dir)), table)
-    return versioned.read_latest(spark, table)
+    return upsert.read_table(spark, table)
 
 
 VALIDATE_SCORES_SQL = f"""

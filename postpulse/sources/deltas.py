@@ -1,0 +1,64 @@
+"""A keyed table kept as a base plus committed deltas.
+
+Layout: ``<table>/base=<n>-<attempt>/`` and ``<table>/delta=<n>-<attempt>/``,
+each a Parquet folder that counts once Spark has committed it (``_SUCCESS``).
+A delta holds one change set (a batch), numbered by the writer; a base holds
+the table as of every part numbered up to ``n``. The current parts are the
+newest committed base and every committed delta numbered after it. Writing a
+part whose (kind, number) is already committed is skipped, so replaying a
+batch changes nothing. Readers combine the current parts with an
+order-independent reduction (see :mod:`postpulse.operators.upsert`), so
+writing a batch costs the batch, not the table; ``compact`` folds the deltas
+into a new base when reads have too many parts to combine.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postpulse.sources.sinks import _FileSystem
+
+_PART = re.compile(r"^(base|delta)=(\d+)-[0-9a-f]+$")
+
+
+def committed_parts(spark: SparkSession, table: str) -> dict[tuple[str, int], str]:
+    """(kind, number) -> folder of every committed part."""
+    fs = _FileSystem(spark, table)
+    out: dict[tuple[str, int], str] = {}
+    for name in sorted(fs.children()):
+        m = _PART.match(name)
+        if m and fs.exists(name, "_SUCCESS"):
+            out.setdefault((m.group(1), int(m.group(2))), f"{table.rstrip('/')}/{name}")
+    return out
+
+
+def latest_base(parts: dict[tuple[str, int], str]) -> int | None:
+    bases = [n for kind, n in parts if kind == "base"]
+    return max(bases) if bases else None
+
+
+def current_parts(spark: SparkSession, table: str) -> list[str]:
+    parts = committed_parts(spark, table)
+    b = latest_base(parts)
+    out = [parts[("base", b)]] if b is not None else []
+    out += [p for (kind, n), p in sorted(parts.items()) if kind == "delta" and (b is None or n > b)]
+    return out
+
+
+def last_number(spark: SparkSession, table: str) -> int | None:
+    parts = committed_parts(spark, table)
+    return max(n for _, n in parts) if parts else None
+
+
+def write_part(df: DataFrame, table: str, kind: str, number: int) -> bool:
+    """Write ``df`` as part (kind, number) unless it is already committed or
+    already folded into a newer base. Returns True when this call wrote it."""
+    parts = committed_parts(df.sparkSession, table)
+    b = latest_base(parts)
+    if (kind, number) in parts or (kind == "delta" and b is not None and number <= b):
+        return False
+    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{kind}={number}-{uuid.uuid4().hex[:12]}")
+    return True

@@ -54,8 +54,11 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch_dir):
     upsert.create_table(latest_post_versions(first), table)
     assert upsert.merge_batch(spark, table, second, 1)
     assert not upsert.merge_batch(spark, table, second, 1)
-    got = sorted(tuple(r) for r in versioned.read_latest(spark, table).collect())
+    got = sorted(tuple(r) for r in upsert.read_table(spark, table).collect())
     assert got == want
+    assert upsert.compact(spark, table)
+    assert not upsert.merge_batch(spark, table, second, 1)
+    assert sorted(tuple(r) for r in upsert.read_table(spark, table).collect()) == want
     by_id = {r[0]: r for r in got}
     assert by_id[1][1] == "01" or by_id[1][1] == "1"
     assert by_id[1][2] in ("new", "tie") and by_id[1][-1] == 4
