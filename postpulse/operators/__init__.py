@@ -1,2 +1,2 @@
 """Table-level operators: each takes DataFrames and returns a DataFrame whose
-plan Spark optimises as a whole. Nothing here collects rows to the driver."""
+plan Spark optimises as a whole. Nothing here collects rows to the Spark driver."""

@@ -322,3 +322,35 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# --- the same results in DuckDB SQL ------------------------------------------------
+
+def _duck_sql():
+    from postpulse.plans import corpus as PC
+    from postpulse.plans.text import duck_clean, duck_filtered
+
+    corpus_rows = PC.TRAINING_CORPUS_SQL
+    top = f"""
+WITH c AS ({corpus_rows}),
+d AS (SELECT label, {duck_filtered('full_text')} AS filtered FROM c),
+per_doc AS (SELECT d.label, t.term, count(*) AS k
+            FROM (SELECT row_number() OVER () AS doc, label, filtered FROM d) d,
+                 unnest(d.filtered) AS t(term)
+            GROUP BY d.doc, d.label, t.term),
+s AS (SELECT label, term, sum(k) AS n_occurrences, count(*) AS n_docs FROM per_doc GROUP BY label, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY n_occurrences DESC, term) AS rank FROM s)
+SELECT label, CAST(rank AS INTEGER) AS rank, term, n_occurrences, n_docs FROM r WHERE rank <= 20"""
+    bow = f"""
+WITH d AS (SELECT row_number() OVER () AS doc, id_str, fetched_at, {duck_filtered(duck_clean('full_text'))} AS filtered
+           FROM hydrated_posts),
+per_doc AS (SELECT d.doc, d.id_str, d.fetched_at, t.term, count(*) AS k
+            FROM d, unnest(d.filtered) AS t(term) GROUP BY d.doc, d.id_str, d.fetched_at, t.term),
+v AS (SELECT term FROM per_doc GROUP BY term HAVING count(*) >= 5
+      ORDER BY sum(k) DESC, term LIMIT 10000)
+SELECT id_str, fetched_at, per_doc.term, CAST(k AS DOUBLE) AS term_count
+FROM per_doc JOIN v ON per_doc.term = v.term"""
+    return top, bow
+
+
+TOP_TERMS_BY_LABEL_SQL, BAG_OF_WORDS_SQL = _duck_sql()

@@ -89,7 +89,7 @@ ROWS_PER_FILE = 5_000_000
 
 def _files_per_shard(df: DataFrame, rows_per_file: int) -> dict[int, int]:
     """Number of files for each shard (one small aggregation over the shard
-    column; one row per shard comes back to the driver)."""
+    column; one row per shard comes back to the Spark driver)."""
     counts = df.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
     return {r.shard: max(1, -(-r.n // rows_per_file)) for r in counts}
 

@@ -140,3 +140,41 @@ def test_unscored_posts_are_scored_once(spark, mid_dir):
     assert {r.prediction for r in rows} <= {0, 1, 2, 3}
     todo = T.unscored_posts(T.tables.posts(spark, mid_dir), T.tables.scores(spark, mid_dir))
     assert sorted(ids) == sorted(r.tweet_id for r in todo.select("tweet_id").collect())
+
+
+@pytest.mark.parametrize("job,sql", [
+    (T.top_terms_by_label, T.TOP_TERMS_BY_LABEL_SQL),
+    (T.bag_of_words, T.BAG_OF_WORDS_SQL),
+], ids=["top_terms_by_label", "bag_of_words"])
+def test_term_tables_match_sql(spark, odd_dir, job, sql):
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_approximate_daily_queries_within_stated_error(spark, mid_dir):
+    from postpulse.plans import trends as PT
+
+    exact = {r.day: r for r in PT.daily_distinct_ids(spark, mid_dir).collect()}
+    for r in PT.approx_daily_distinct_ids(spark, mid_dir).collect():
+        assert r.n_lines == exact[r.day].n_lines
+        assert abs(r.approx_ids - exact[r.day].n_ids) <= 0.05 * exact[r.day].n_ids
+    from postpulse.functions.ids import day_of, parse_id
+    from postpulse.functions.labels import usable_score
+    from postpulse.sources import tables
+
+    scores = tables.scores(spark, mid_dir).select(
+        day_of(parse_id("tweet_id")).alias("day"), usable_score("sentiment").alias("s")
+    ).where("s IS NOT NULL")
+    by_day = {}
+    for r in scores.collect():
+        by_day.setdefault(r.day, []).append(r.s)
+    for r in PT.approx_daily_sentiment_quantiles(spark, mid_dir).collect():
+        vals = sorted(by_day[r.day])
+        n = len(vals)
+        assert r.n_scores == n and r.q25 <= r.q50 <= r.q75
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            lo = vals.index(q) + 1
+            hi = n - vals[::-1].index(q)
+            best = min(abs(rank - p * n) for rank in (lo, hi, min(max(round(p * n), lo), hi)))
+            assert best <= 0.01 * n + 1, (r.day, p, q)
