@@ -19,6 +19,33 @@ SCORE_SCHEMA = T.StructType(
     [T.StructField("tweet_id", T.StringType()), T.StructField("sentiment", T.FloatType())]
 )
 POST_FIELDS = ("full_text", "id_str", "created_at")
+# Every field of a fetched post as stored in JSON Lines files.
+FETCHED_POST_SCHEMA = T.StructType(
+    [
+        T.StructField("id_str", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("created_at", T.StringType()),
+        T.StructField("full_text", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField(
+            "author",
+            T.StructType(
+                [
+                    T.StructField("id", T.LongType()),
+                    T.StructField("screen_name", T.StringType()),
+                    T.StructField("followers_count", T.IntegerType()),
+                    T.StructField("verified", T.BooleanType()),
+                ]
+            ),
+        ),
+        T.StructField("hashtags", T.ArrayType(T.StringType())),
+        T.StructField("retweeted_status_id_str", T.StringType()),
+        T.StructField("in_reply_to_status_id_str", T.StringType()),
+        T.StructField("retweet_count", T.IntegerType()),
+        T.StructField("favorite_count", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
 # Timestamps in JSON Lines files, with microseconds and a zone offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 POST_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in POST_FIELDS])

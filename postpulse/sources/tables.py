@@ -1,9 +1,15 @@
-"""Parquet tables of the workload, one folder (or file) per table in a data folder.
+"""Tables of the workload, read from a data folder.
 
 * ``post_scores``    - lines of the score files: tweet_id, sentiment, shard
 * ``id_lines``       - lines of the ID-list files: value, shard
 * ``hydrated_posts`` - fetched posts, one row per fetched copy
 * ``shard_manifest`` - the expected input files per dataset and shard
+
+A data folder holds either the Parquet tables (``post_scores.parquet``, ...)
+or the raw shard files themselves (``scores_NN.csv``, ``ids_NN.txt``,
+``posts_NN.jsonl``); when a table is absent its raw files are read with the
+declared schemas of :mod:`postpulse.sources.files`, so every job runs on
+either layout.
 """
 
 from __future__ import annotations
@@ -26,16 +32,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    from postpulse.sources.sinks import _FileSystem
+
+    return _FileSystem(spark, data_dir).exists(f"{name}.parquet")
+
+
+def _raw(data_dir: str, pattern: str) -> str:
+    return f"{data_dir.rstrip('/')}/{pattern}"
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POST_SCORES)
+    if has_table(spark, data_dir, POST_SCORES):
+        return read_table(spark, data_dir, POST_SCORES)
+    from postpulse.sources.files import read_scores_csv
+
+    return read_scores_csv(spark, _raw(data_dir, "scores_*.csv"))
 
 
 def id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ID_LINES)
+    if has_table(spark, data_dir, ID_LINES):
+        return read_table(spark, data_dir, ID_LINES)
+    from postpulse.sources.files import read_id_text
+
+    return read_id_text(spark, _raw(data_dir, "ids_*.txt"))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, HYDRATED_POSTS)
+    if has_table(spark, data_dir, HYDRATED_POSTS):
+        return read_table(spark, data_dir, HYDRATED_POSTS)
+    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl
+
+    df = read_posts_jsonl(spark, _raw(data_dir, "posts_*.jsonl"), schema=FETCHED_POST_SCHEMA)
+    return df.select(*[f.name for f in FETCHED_POST_SCHEMA.fields], "shard")
 
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
