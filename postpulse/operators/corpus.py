@@ -45,10 +45,12 @@ def _fraction_of(label, fractions: dict[int, float]):
 
 
 def sample_keep(tweet_id, label, fractions=SAMPLE_FRACTIONS, seed: int = 0):
-    """True when a labelled row is in the stratified sample; a label without a
-    fraction, a null label or a null ID is never kept."""
+    """True when a labelled row is in the stratified sample, null when its
+    label has no fraction or its label or ID is null (never kept). A plain
+    comparison, so the optimizer sees a selective filter (and may push a
+    runtime Bloom filter of the kept IDs into the other side of a join)."""
     u = unit_hash(tweet_id, SAMPLE_PURPOSE, seed)
-    return F.coalesce(u < _fraction_of(label, fractions), F.lit(False))
+    return u < _fraction_of(label, fractions)
 
 
 def stratified_sample(
@@ -116,7 +118,8 @@ def corpus_label_counts(
     s = scores.select("tweet_id", sentiment_label("sentiment").alias("label")).where(
         F.col("label").isNotNull() & F.col("tweet_id").isNotNull()
     )
-    s = s.withColumn("kept", sample_keep(F.col("tweet_id"), F.col("label"), fractions, seed).cast("long"))
+    kept = F.coalesce(sample_keep(F.col("tweet_id"), F.col("label"), fractions, seed), F.lit(False))
+    s = s.withColumn("kept", kept.cast("long"))
     per_score = s.groupBy("tweet_id", "label").agg(F.count(F.lit(1)).alias("n_s"), F.sum("kept").alias("kept_s"))
     per_post = posts.where(F.col("id_str").isNotNull()).groupBy("id_str").agg(F.count(F.lit(1)).alias("n_p"))
     pairs = per_post.join(per_score, per_post["id_str"] == per_score["tweet_id"], "inner")
