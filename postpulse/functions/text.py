@@ -62,14 +62,25 @@ def strip_mentions(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), MENTION_PATTERN, "")
 
 
+def _urls_jvm(t: Column) -> Column:
+    # A link needs "http": texts without it skip the regex (a byte search).
+    return F.when(F.instr(t, "http") > 0, F.regexp_replace(t, URL_PATTERN, "")).otherwise(t)
+
+
+def _emoticons_jvm(t: Column) -> Column:
+    # An emoticon needs ':', ';' or '=' for its eyes.
+    eyes = (F.instr(t, ":") > 0) | (F.instr(t, ";") > 0) | (F.instr(t, "=") > 0)
+    return F.when(eyes, F.regexp_replace(t, EMOTICON_PATTERN, "")).otherwise(t)
+
+
 def strip_urls(text: Column | str) -> Column:
     t = _col(text)
-    return _guarded(t, F.regexp_replace(t, URL_PATTERN, ""), _strip_urls_long)
+    return _guarded(t, _urls_jvm(t), _strip_urls_long)
 
 
 def strip_emoticons(text: Column | str) -> Column:
     t = _col(text)
-    return _guarded(t, F.regexp_replace(t, EMOTICON_PATTERN, ""), _strip_emoticons_long)
+    return _guarded(t, _emoticons_jvm(t), _strip_emoticons_long)
 
 
 def strip_punctuation(text: Column | str) -> Column:
@@ -101,8 +112,8 @@ def clean_text(text: Column | str) -> Column:
     """
     t = _col(text)
     t1 = strip_mentions(t)
-    t2 = F.regexp_replace(t1, URL_PATTERN, "")
-    t3 = F.regexp_replace(t2, EMOTICON_PATTERN, "")
+    t2 = _urls_jvm(t1)
+    t3 = _emoticons_jvm(t2)
     t7 = F.translate(t3, LINE_FEED + PUNCTUATION + HASH_SIGN + "-/'", " ")
     jvm = strip_numbers(t7)
     return _guarded(t, jvm, _clean_text_long)
