@@ -7,15 +7,12 @@ gives 'caf' and emoji vanish.
 Buckets: a term's bucket is the 32-bit MurmurHash3 (x86 variant, seed 42) of
 its UTF-8 bytes, read as a signed integer, modulo the number of buckets made
 non-negative. This is the hashing of Spark ML's ``HashingTF``, so per-row
-bucket counts computed here line up with the feature vectors the models see.
+bucket counts (built on Arrow batches in :mod:`postpulse.operators.features`)
+line up with the feature vectors the models see.
 """
 
 from __future__ import annotations
 
-import functools
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,36 +114,13 @@ _BUCKET_CACHE: dict[str, int] = {}
 _BUCKET_CACHE_LIMIT = 1_000_000
 
 
-def _cached_bucket(term: str) -> int:
+def cached_bucket(term: str, num_buckets: int = NUM_BUCKETS) -> int:
+    """``term_bucket`` with a per-process cache (terms repeat across rows)."""
+    if num_buckets != NUM_BUCKETS:
+        return term_bucket(term, num_buckets)
     b = _BUCKET_CACHE.get(term)
     if b is None:
         if len(_BUCKET_CACHE) >= _BUCKET_CACHE_LIMIT:
             _BUCKET_CACHE.clear()
         b = _BUCKET_CACHE[term] = term_bucket(term)
     return b
-
-
-def _bucket_counts_batch(token_lists: pd.Series) -> pd.DataFrame:
-    buckets_out, counts_out = [], []
-    for toks in token_lists:
-        if toks is None or len(toks) == 0:
-            buckets_out.append([])
-            counts_out.append([])
-            continue
-        b = np.fromiter((_cached_bucket(t) for t in toks), dtype=np.int64, count=len(toks))
-        uniq, cnt = np.unique(b, return_counts=True)
-        buckets_out.append(uniq.astype(np.int32))
-        counts_out.append(cnt.astype(np.float64))
-    return pd.DataFrame({"buckets": buckets_out, "counts": counts_out})
-
-
-@functools.lru_cache(maxsize=None)
-def _bucket_counts_udf():
-    return F.pandas_udf(_bucket_counts_batch, "buckets array<int>, counts array<double>")
-
-
-def bucket_counts(tokens: Column | str) -> Column:
-    """Per-row hashed term counts as array<struct<bucket INT, term_count DOUBLE>>,
-    buckets ascending; collisions add up."""
-    r = _bucket_counts_udf()(_col(tokens))
-    return F.arrays_zip(r["buckets"].alias("bucket"), r["counts"].alias("term_count"))

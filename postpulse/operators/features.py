@@ -20,8 +20,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions import tokens as TK
+from postpulse.functions.tokens import cached_bucket
 
 NUM_BUCKETS = TK.NUM_BUCKETS
 MIN_DOC_FREQ = 5
@@ -34,44 +36,98 @@ def filtered_tokens(text) -> F.Column:
     return TK.remove_stop_words(TK.tokenize(text))
 
 
+DOC_COUNT_BUCKET = -1
+
+
+def _hash_batches(tokens_col: str, keep: list[str], num_buckets: int, with_doc_counts: bool):
+    """The per-partition function of :func:`hashed_counts_long`."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for rb in batches:
+            toks = rb.column(rb.schema.get_field_index(tokens_col))
+            n = rb.num_rows
+            lengths = pc.fill_null(pc.list_value_length(toks), 0).to_numpy(zero_copy_only=False)
+            values = toks.flatten()
+            if len(values):
+                encoded = values.dictionary_encode()
+                vocab = encoded.dictionary.to_pylist()
+                per_term = np.fromiter((cached_bucket(t, num_buckets) for t in vocab), dtype=np.int64, count=len(vocab))
+                buckets = per_term[encoded.indices.to_numpy(zero_copy_only=False)]
+                rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+                keys, counts = np.unique(rows * num_buckets + buckets, return_counts=True)
+            else:
+                keys = np.zeros(0, dtype=np.int64)
+                counts = np.zeros(0, dtype=np.int64)
+            take = pa.array(keys // num_buckets)
+            cols = [rb.column(rb.schema.get_field_index(c)).take(take) for c in keep]
+            cols += [pa.array((keys % num_buckets).astype(np.int32)), pa.array(counts.astype(np.float64))]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "bucket", "term_count"])
+            if with_doc_counts and n:
+                nulls = [pa.nulls(1, rb.schema.field(c).type) for c in keep]
+                marker = [pa.array([DOC_COUNT_BUCKET], pa.int32()), pa.array([float(n)])]
+                yield pa.RecordBatch.from_arrays(nulls + marker, names=[*keep, "bucket", "term_count"])
+
+    return run
+
+
+def hashed_counts_long(
+    docs: DataFrame, tokens_col: str, keep: list[str], num_buckets: int = NUM_BUCKETS, with_doc_counts: bool = False
+) -> DataFrame:
+    """One row per (document, bucket with a positive count): ``keep``
+    columns, bucket, term_count; collisions add up.
+
+    Runs per partition on Arrow batches (``mapInArrow``): the tokens of a
+    batch are flattened, each distinct term of the batch is hashed once and
+    (row, bucket) pairs are counted with one vectorised ``numpy.unique``; no
+    shuffle. With ``with_doc_counts`` every batch also yields one row with
+    bucket -1 whose term_count is the batch's number of documents (empty ones
+    included), so N comes from the same pass."""
+    fields = [docs.schema[c] for c in keep]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in fields]
+        + [T.StructField("bucket", T.IntegerType()), T.StructField("term_count", T.DoubleType())]
+    )
+    return docs.select(*keep, tokens_col).mapInArrow(
+        _hash_batches(tokens_col, keep, num_buckets, with_doc_counts), schema
+    )
+
+
 def hashed_term_counts(docs: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame:
     """One row per (document, bucket with a positive count): ``keep`` columns,
     bucket, term_count. Documents without tokens give no rows."""
-    return explode_bucket_counts(with_bucket_counts(docs, tokens_col, keep), keep)
-
-
-def explode_bucket_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
-    return docs.select(*keep, F.inline("bc"))
-
-
-def with_bucket_counts(docs: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``bc``, the document's hashed term counts, so the
-    hash runs once for both the IDF and the weighted counts."""
-    return docs.select(*keep, TK.bucket_counts(tokens_col).alias("bc"))
+    return hashed_counts_long(docs, tokens_col, keep)
 
 
 def idf_weights(docs: DataFrame, tokens_col: str, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Per bucket occurring in a document: doc_freq and
     idf = ln((N + 1) / (doc_freq + 1)), or 0 when doc_freq < min_doc_freq.
     Every row is a document, empty ones included (they count in N)."""
-    return idf_from_bucket_counts(with_bucket_counts(docs, tokens_col, []), min_doc_freq)
+    return idf_from_counts(hashed_counts_long(docs, tokens_col, [], with_doc_counts=True), min_doc_freq)
 
 
-def idf_from_bucket_counts(docs: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """IDF from documents carrying ``bc``. Each document contributes its
-    distinct buckets plus a marker bucket -1, so one aggregation yields both
-    the document frequencies and N."""
-    buckets = docs.select(
-        F.explode(F.array_union(F.array(F.lit(-1)), F.col("bc.bucket"))).alias("bucket")
+def idf_from_counts(counts: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """IDF from long counts made ``with_doc_counts``: one aggregation gives
+    the document frequency of every bucket and, from the bucket -1 rows, N.
+    The window runs over at most one row per bucket."""
+    df = counts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("doc_freq"), F.sum("term_count").alias("docs")
     )
-    df = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
-    n_docs = F.max(F.when(F.col("bucket") == -1, F.col("doc_freq"))).over(Window.partitionBy())
+    n_docs = F.max(F.when(F.col("bucket") == DOC_COUNT_BUCKET, F.col("docs"))).over(Window.partitionBy())
     idf = F.when(
         F.col("doc_freq") >= min_doc_freq, F.log((n_docs + 1) / (F.col("doc_freq") + 1))
     ).otherwise(F.lit(0.0))
     return df.select("bucket", "doc_freq", idf.alias("idf")).where(F.col("bucket") >= 0)
 
 
+def document_counts(counts: DataFrame) -> DataFrame:
+    """The per-document rows of long counts made ``with_doc_counts``."""
+    return counts.where(F.col("bucket") >= 0)
+
+
 def tfidf(counts: DataFrame, idf: DataFrame, weight_col: str = "weight") -> DataFrame:
     """Hashed term counts weighted by IDF (zero weights kept, no norming).
     The IDF table has at most one row per bucket, so it is broadcast."""

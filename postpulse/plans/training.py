@@ -109,11 +109,12 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetched post and bucket: id_str, fetched_at, bucket, weight.
-    The tokenised posts are written once and read by both passes."""
+    The hashed counts (with per-batch document counts) are written once and
+    read by both the IDF and the weighting."""
     keep = ["id_str", "fetched_at"]
-    docs = FT.with_bucket_counts(_post_docs(spark, data_dir), "filtered", keep).checkpoint(eager=True)
-    idf = FT.idf_from_bucket_counts(docs)
-    return FT.tfidf(FT.explode_bucket_counts(docs, keep), idf)
+    counts = FT.hashed_counts_long(_post_docs(spark, data_dir), "filtered", keep, with_doc_counts=True)
+    counts = counts.checkpoint(eager=True)
+    return FT.tfidf(FT.document_counts(counts), FT.idf_from_counts(counts))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +133,10 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
     corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))
     keep = ["tweet_id", "label"]
     tokens = corpus.select(*keep, FT.filtered_tokens("full_text").alias("filtered"))
-    docs = FT.with_bucket_counts(tokens, "filtered", keep).checkpoint(eager=True)
-    FT.idf_from_bucket_counts(docs).write.mode("errorifexists").parquet(model_dir)
+    counts = FT.hashed_counts_long(tokens, "filtered", keep, with_doc_counts=True).checkpoint(eager=True)
+    FT.idf_from_counts(counts).write.mode("errorifexists").parquet(model_dir)
     idf = spark.read.parquet(model_dir)
-    return FT.tfidf(FT.explode_bucket_counts(docs, keep), idf)
+    return FT.tfidf(FT.document_counts(counts), idf)
 
 
 def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
