@@ -50,11 +50,15 @@ def tokenize(text: Column | str) -> Column:
     return F.array_remove(F.split(lowered, TOKEN_SPLIT_PATTERN), "")
 
 
-def remove_stop_words(tokens: Column | str, stop_words=STOP_WORDS) -> Column:
+def remove_stop_words(tokens: Column | str, stop_words=STOP_WORDS, lower_case: bool = False) -> Column:
     """Tokens minus stop words (ignoring case), keeping order and repeats.
 
-    The literal IN list is turned into a hash-set lookup by the optimizer."""
-    words = [F.lit(w) for w in stop_words]
+    The literal IN list is turned into a hash-set lookup by the optimizer.
+    Pass ``lower_case=True`` for tokens known to be lower-case already (as
+    :func:`tokenize` makes them), which skips folding each token."""
+    words = [F.lit(w.lower()) for w in stop_words]
+    if lower_case:
+        return F.filter(_col(tokens), lambda t: ~t.isin(*words))
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(*words))
 
 

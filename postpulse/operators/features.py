@@ -33,7 +33,7 @@ TOP_TERMS = 20
 
 def filtered_tokens(text) -> F.Column:
     """Tokens of (cleaned) text without stop words."""
-    return TK.remove_stop_words(TK.tokenize(text))
+    return TK.remove_stop_words(TK.tokenize(text), lower_case=True)
 
 
 DOC_COUNT_BUCKET = -1

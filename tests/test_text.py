@@ -108,3 +108,8 @@ def test_stop_list():
     assert len(TK.STOP_WORDS) == 155 == len(set(TK.STOP_WORDS))
     assert {"no", "nor", "not", "rt", "fav"} <= set(TK.STOP_WORDS)
     assert "dont" not in TK.STOP_WORDS and "would" not in TK.STOP_WORDS
+
+
+def test_stop_words_ignore_case(spark):
+    df = spark.createDataFrame([(["The", "virus", "NOT", "Spread", "rt"],)], "w array<string>")
+    assert list(df.select(TK.remove_stop_words("w")).first()[0]) == ["virus", "Spread"]
