@@ -92,3 +92,34 @@ def test_streaming_volume_survives_restart(spark, scratch_dir, odd_dir):
     # A value ending in CR reads back without it; its day is unchanged.
     assert got == want
     assert sum(got.values()) == len(lines)
+
+
+def _post_id(when: dt.datetime, seq: int = 0) -> str:
+    ms = int(when.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return str(((ms - 1288834974657) << 22) + seq)
+
+
+def test_watermarked_trend_drops_late_scores(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "scores")
+    os.makedirs(src)
+    day = dt.datetime(2029, 3, 10, 12)
+    # Made-up score files, one per micro-batch.
+    batches = [
+        [(_post_id(day, 1), 0.5), (_post_id(day, 2), -0.5), (_post_id(day + dt.timedelta(days=3)), 1.0)],
+        [(_post_id(day + dt.timedelta(days=10)), 0.0)],
+        [(_post_id(day, 3), -1.0), (_post_id(day + dt.timedelta(days=20)), 0.25)],
+    ]
+    for i, rows in enumerate(batches):
+        with open(os.path.join(src, f"scores_{i + 1:02d}.csv"), "w") as fh:
+            fh.write("".join(f"{t},{s}\n" for t, s in rows))
+        os.utime(os.path.join(src, f"scores_{i + 1:02d}.csv"), (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    q = jobs.stream_trend_with_watermark(spark, src, out, ckpt, lateness="2 days", max_files=1)
+    q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    got = {r.day: (r.avg_sentiment, r.n_scores) for r in rows}
+    assert len(rows) == len(got)  # every day is emitted once, final
+    # The -1.0 for 2029-03-10 arrived after that day had been emitted.
+    assert got[dt.date(2029, 3, 10)] == (0.0, 2)
+    assert got[dt.date(2029, 3, 13)] == (1.0, 1)
+    assert dt.date(2029, 3, 30) not in got  # still open when the input ends
