@@ -178,3 +178,44 @@ def test_approximate_daily_queries_within_stated_error(spark, mid_dir):
             hi = n - vals[::-1].index(q)
             best = min(abs(rank - p * n) for rank in (lo, hi, min(max(round(p * n), lo), hi)))
             assert best <= 0.01 * n + 1, (r.day, p, q)
+
+
+def test_naive_bayes_matches_closed_form(spark, mid_dir):
+    import numpy as np
+
+    prep = T._Prepared(T.split_corpus(spark, mid_dir))
+    try:
+        train = prep.train.select("label", "features").collect()
+        test = prep.features.transform(prep.test_rows).select("tweet_id", "label", "features").collect()
+    finally:
+        prep.release()
+    classes = sorted({r.label for r in train})
+    k, v = len(classes), 10000
+    x = np.zeros((k, v))
+    n_c = np.zeros(k)
+    for r in train:
+        c = classes.index(r.label)
+        n_c[c] += 1
+        x[c, r.features.indices] += r.features.values
+    log_prior = np.log((n_c + 2) / (n_c.sum() + 2 * k))
+    log_like = np.log((x + 2) / (x.sum(axis=1, keepdims=True) + 2 * v))
+    want = {}
+    for r in test:
+        scores = log_prior + log_like[:, r.features.indices] @ r.features.values
+        order = np.argsort(scores)[::-1]
+        close = abs(scores[order[0]] - scores[order[1]]) <= 1e-9 * abs(scores[order[0]])
+        want.setdefault(r.tweet_id, set()).add((classes[order[0]], close))
+    got = T.naive_bayes(spark, mid_dir).collect()
+    assert len(got) == len(test)
+    for r in got:
+        # Rows of one ID may carry different texts; the prediction must fit one of them.
+        assert any(close or r.prediction == best for best, close in want[r.tweet_id]), r.tweet_id
+
+
+def test_binary_svm_laws(spark, mid_dir):
+    rows = T.svm_binary(spark, mid_dir).collect()
+    assert all(r.prediction == (1 if r.margin > 0 else 0) for r in rows)
+    positives = sum(1 for r in rows if r.label == 3)
+    larger_side = max(positives, len(rows) - positives) / len(rows)
+    accuracy = sum(1 for r in rows if r.prediction == (1 if r.label == 3 else 0)) / len(rows)
+    assert accuracy >= larger_side
