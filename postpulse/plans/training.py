@@ -63,7 +63,9 @@ TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 class _Prepared:
-    """Train and test feature rows of one split, train rows cached."""
+    """One split with feature stages fitted on its train rows and the train
+    feature rows cached; test rows are featurised by the fitted classifier's
+    own pipeline."""
 
     def __init__(self, split: DataFrame, kind: str = "tfidf"):
         self.train_rows = split.where(F.col("split") == "train")
@@ -75,7 +77,6 @@ class _Prepared:
         if parts < train.rdd.getNumPartitions():
             train = train.coalesce(parts)
         self.train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = self.features.transform(self.test_rows)
 
     def release(self) -> None:
         self.train.unpersist()
