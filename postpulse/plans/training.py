@@ -155,7 +155,7 @@ def svm_binary(spark: SparkSession, data_dir: str, positive: int = 3) -> DataFra
     tweet_id, label, margin, prediction."""
     prep = _Prepared(split_corpus(spark, data_dir))
     model = MD.fit_binary_svm(prep.train, positive)
-    scored = model.transform(prep.test).select(
+    scored = model.transform(prep.features.transform(prep.test_rows)).select(
         "tweet_id", "label", MD.svm_margin().alias("margin")
     )
     out = scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
