@@ -118,3 +118,14 @@ def test_large_shard_is_spread_over_files(spark, scratch_dir):
     assert len(cold) == 1 and 2 <= len(hot) <= 5
     back = files.read_id_text(spark, target)
     assert sorted((r.shard, r.value) for r in back.collect()) == sorted(rows)
+
+
+def test_appending_twice_doubles_every_line(spark, odd_dir, scratch_dir):
+    target = os.path.join(scratch_dir, "appended")
+    ids = tables.id_lines(spark, odd_dir)
+    sinks.append_id_text(ids, target)
+    once = _multiset(files.read_id_text(spark, target), ["shard", "value"])
+    sinks.append_id_text(ids, target)
+    twice = _multiset(files.read_id_text(spark, target), ["shard", "value"])
+    assert twice == collections.Counter({k: 2 * v for k, v in once.items()})
+    assert sum(once.values()) == ids.count()
