@@ -356,3 +356,45 @@ FROM per_doc JOIN v ON per_doc.term = v.term"""
 
 
 TOP_TERMS_BY_LABEL_SQL, BAG_OF_WORDS_SQL = _duck_sql()
+
+
+def _duck_hashed_sql():
+    from postpulse.plans import corpus as PC
+    from postpulse.plans.duck import term_buckets_cte
+    from postpulse.plans.text import duck_clean, duck_filtered
+
+    def counts(docs: str, keys: str) -> str:
+        # docs: (doc, <keys>, filtered); result CTE "counts" (doc, <keys>, bucket, term_count).
+        return f"""
+d AS ({docs}),
+toks AS (SELECT d.doc, {', '.join('d.' + k for k in keys.split(', '))}, t.term
+         FROM d, unnest(d.filtered) AS t(term)),
+terms AS (SELECT DISTINCT term FROM toks),
+{term_buckets_cte('terms')},
+counts AS (SELECT toks.doc, {keys}, b.bucket, CAST(count(*) AS DOUBLE) AS term_count
+           FROM toks JOIN term_buckets b ON toks.term = b.term GROUP BY ALL),
+idf AS (SELECT bucket, count(*) AS doc_freq,
+               CASE WHEN count(*) >= 5 THEN ln(((SELECT count(*) FROM d) + 1) / (count(*) + 1)) ELSE 0.0 END AS idf
+        FROM counts GROUP BY bucket)"""
+
+    post_docs = (
+        f"SELECT row_number() OVER () AS doc, id_str, fetched_at, "
+        f"{duck_filtered(duck_clean('full_text'))} AS filtered FROM hydrated_posts"
+    )
+    corpus_docs = (
+        f"SELECT row_number() OVER () AS doc, tweet_id, label, {duck_filtered('full_text')} AS filtered "
+        f"FROM ({PC.TRAINING_CORPUS_SQL})"
+    )
+    posts = counts(post_docs, "id_str, fetched_at")
+    corpus = counts(corpus_docs, "tweet_id, label")
+    return (
+        f"WITH {posts}\nSELECT id_str, fetched_at, bucket, term_count FROM counts",
+        f"WITH {posts}\nSELECT bucket, doc_freq, idf FROM idf",
+        f"WITH {posts}\nSELECT c.id_str, c.fetched_at, c.bucket, c.term_count * i.idf AS weight "
+        f"FROM counts c JOIN idf i ON c.bucket = i.bucket",
+        f"WITH {corpus}\nSELECT c.tweet_id, c.label, c.bucket, c.term_count * i.idf AS weight "
+        f"FROM counts c JOIN idf i ON c.bucket = i.bucket",
+    )
+
+
+HASHED_TERM_COUNTS_SQL, IDF_WEIGHTS_SQL, TFIDF_SQL, FIT_TEXT_FEATURES_SQL = _duck_hashed_sql()

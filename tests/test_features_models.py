@@ -219,3 +219,15 @@ def test_binary_svm_laws(spark, mid_dir):
     larger_side = max(positives, len(rows) - positives) / len(rows)
     accuracy = sum(1 for r in rows if r.prediction == (1 if r.label == 3 else 0)) / len(rows)
     assert accuracy >= larger_side
+
+
+@pytest.mark.parametrize("job,sql", [
+    (T.hashed_term_counts, T.HASHED_TERM_COUNTS_SQL),
+    (T.idf_weights, T.IDF_WEIGHTS_SQL),
+    (T.tfidf, T.TFIDF_SQL),
+    (T.fit_text_features, T.FIT_TEXT_FEATURES_SQL),
+], ids=["hashed_term_counts", "idf_weights", "tfidf", "fit_text_features"])
+def test_hashed_features_match_sql(spark, odd_dir, job, sql):
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
