@@ -59,7 +59,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_mentions(text: Column | str) -> Column:
-    return F.regexp_replace(_col(text), MENTION_PATTERN, "")
+    t = _col(text)
+    # A mention needs '@': texts without one skip the regex (a byte search).
+    return F.when(F.instr(t, "@") > 0, F.regexp_replace(t, MENTION_PATTERN, "")).otherwise(t)
 
 
 def _urls_jvm(t: Column) -> Column:
