@@ -140,6 +140,13 @@ def fit_text_features(spark: SparkSession, data_dir: str, model_dir: str | None
     return FT.tfidf(FT.document_counts(counts), idf)
 
 
+def apply_text_features(spark: SparkSession, model_dir: str, docs: DataFrame, keep: list[str], text_col: str = "full_text") -> DataFrame:
+    """TF-IDF of new (cleaned) text with an IDF table saved by
+    :func:`fit_text_features`: ``keep`` columns, bucket, weight."""
+    tokens = docs.select(*keep, FT.filtered_tokens(text_col).alias("filtered"))
+    return FT.tfidf(FT.hashed_term_counts(tokens, "filtered", keep), spark.read.parquet(model_dir))
+
+
 def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent terms of each class of the training corpus."""
     corpus = C.training_corpus(corpus_posts(spark, data_dir), tables.scores(spark, data_dir))

@@ -231,3 +231,16 @@ def test_hashed_features_match_sql(spark, odd_dir, job, sql):
     from tests.compare import assert_same_rows
 
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_saved_idf_model_transforms_new_text_the_same_way(spark, odd_dir, scratch_dir):
+    import os
+
+    model_dir = os.path.join(scratch_dir, "idf")
+    fitted = T.fit_text_features(spark, odd_dir, model_dir)
+    corpus = T.C.training_corpus(T.corpus_posts(spark, odd_dir), T.tables.scores(spark, odd_dir))
+    again = T.apply_text_features(spark, model_dir, corpus, ["tweet_id", "label"])
+    def key(r):
+        return (r.tweet_id, r.label, r.bucket, round(r.weight, 9))
+
+    assert sorted(map(key, fitted.collect())) == sorted(map(key, again.collect()))
