@@ -75,7 +75,8 @@ class _Prepared:
         parts = max(1, -(-self.n_train // TRAIN_ROWS_PER_PARTITION))
         train = self.features.transform(self.train_rows)
         if parts < train.rdd.getNumPartitions():
-            train = train.coalesce(parts)
+            # A shuffle of the sparse vectors, so featurising keeps every task.
+            train = train.repartition(parts)
         self.train = train.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
