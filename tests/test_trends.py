@@ -140,3 +140,21 @@ def test_shard_files_names_missing_shards(spark, scratch_dir):
     assert shard_files(spark, scratch_dir, "scores", "csv", 1, 0) == []
     with pytest.raises(FileNotFoundError, match="3"):
         shard_files(spark, scratch_dir, "scores", "csv", 1, 4)
+
+
+def test_created_at_text_ignores_session_zone(spark):
+    from postpulse.operators.quality import expected_created_at
+
+    # Made-up IDs: 2029-03-11 02:30 UTC falls in New York's spring-forward gap.
+    ms = [1867890600000, 1867883400000, 1288834974657]
+    ids = [str((m - 1288834974657) << 22) for m in ms]
+    df = spark.createDataFrame([(i,) for i in ids], "t string")
+    want = ["Sun Mar 11 02:30:00 +0000 2029", "Sun Mar 11 00:30:00 +0000 2029", "Thu Nov 04 01:42:54 +0000 2010"]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(expected_created_at(parse_id("t"))).collect()]
+            assert got == want, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
