@@ -123,3 +123,17 @@ def test_watermarked_trend_drops_late_scores(spark, scratch_dir):
     assert got[dt.date(2029, 3, 10)] == (0.0, 2)
     assert got[dt.date(2029, 3, 13)] == (1.0, 1)
     assert dt.date(2029, 3, 30) not in got  # still open when the input ends
+
+
+def test_validation_outcome_when_all_rows_are_clean_or_bad(spark, scratch_dir):
+    from postpulse.operators import quality as Q
+
+    # Made-up score rows: one all-clean table and one all-bad table.
+    clean_only = spark.createDataFrame([("1", 0.5, 1), ("2", -0.5, 2)], "tweet_id string, sentiment float, shard int")
+    bad_only = spark.createDataFrame([(None, 0.5, 1), ("x", 0.1, 1)], "tweet_id string, sentiment float, shard int")
+    for name, df, n_clean in (("c", clean_only, 2), ("b", bad_only, 0)):
+        out = os.path.join(scratch_dir, name)
+        report = Q.write_validated(Q.validate_scores(df), f"{out}/clean", f"{out}/quarantine")
+        assert spark.read.parquet(f"{out}/clean").count() == n_clean
+        assert "problem" not in spark.read.parquet(f"{out}/clean").columns
+        assert report.agg(F.sum("n_rows")).first()[0] == 2
