@@ -158,3 +158,30 @@ def test_created_at_text_ignores_session_zone(spark):
             assert got == want, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_zone(spark, odd_dir, zone):
+    from postpulse.operators import quality as Q
+    from postpulse.plans import quality as PQ
+    from postpulse.sources import tables
+
+    jobs = [
+        lambda: P.date_posts_by_id(spark, odd_dir),
+        lambda: P.daily_sentiment(spark, odd_dir),
+        lambda: P.trend_series(spark, odd_dir),
+        lambda: PQ.late_score_rows(spark, odd_dir),
+        lambda: Q.validate_posts(tables.posts(spark, odd_dir)),
+    ]
+
+    def rows(job):
+        return sorted((tuple(r) for r in job().collect()), key=repr)
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    base = [rows(j) for j in jobs]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        other = [rows(j) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == other
