@@ -3,7 +3,7 @@ from the fetched posts, and the file sinks they use.
 
 ``extract_ids`` and ``flatten_posts`` are ``spark-submit`` entry points:
 
-    spark-submit --py-files postpulse.zip -m postpulse.plans.ingest \\
+    spark-submit --py-files postpulse.zip postpulse/plans/ingest.py \\
         extract-ids --data DATA --out OUT --shards 1-86 [--resume]
 
 Both write every selected shard in one Spark job and publish shard folders
