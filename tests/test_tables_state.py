@@ -137,3 +137,32 @@ def test_validation_outcome_when_all_rows_are_clean_or_bad(spark, scratch_dir):
         assert spark.read.parquet(f"{out}/clean").count() == n_clean
         assert "problem" not in spark.read.parquet(f"{out}/clean").columns
         assert report.agg(F.sum("n_rows")).first()[0] == 2
+
+
+def test_streaming_sentiment_survives_restart(spark, scratch_dir, odd_dir):
+    src = os.path.join(scratch_dir, "scores")
+    os.makedirs(src)
+    rows = [(r.tweet_id, r.sentiment) for r in tables.scores(spark, odd_dir).select("tweet_id", "sentiment").collect()]
+    rows = [(t, s) for t, s in rows if t is not None and "," not in t and "\n" not in t and "\r" not in t and '"' not in t]
+    parts = [rows[i::3] for i in range(3)]
+    work = os.path.join(scratch_dir, "stream")
+
+    def add(i):
+        with open(os.path.join(src, f"scores_{i + 1:02d}.csv"), "w", newline="") as fh:
+            fh.write("".join(f"{t},{'' if s is None else ('NaN' if s != s else repr(s))}\n" for t, s in parts[i]))
+
+    def run():
+        jobs.stream_daily_sentiment(spark, src, f"{work}/table", f"{work}/ckpt", max_files=1).awaitTermination()
+
+    add(0)
+    run()
+    run()  # a restart with no new files changes nothing
+    add(1)
+    add(2)
+    run()
+    got = {r.day: (round(r.avg_sentiment, 9) if r.avg_sentiment is not None else None, r.n_scores)
+           for r in versioned.read_latest(spark, f"{work}/table").collect()}
+    batch = spark.createDataFrame(rows, "tweet_id string, sentiment float")
+    want = {r.day: (round(r.avg_sentiment, 9) if r.avg_sentiment is not None else None, r.n_scores)
+            for r in T.daily_sentiment(batch).collect()}
+    assert got == want
