@@ -51,11 +51,12 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     ``kept_doc_id``, the document in which the chunk stays."""
     place = F.struct("doc_id", "text_key", "first")
     chunks = line_chunks(docs)
-    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n")
-    # Only chunks with a repeated digest carry their text through a shuffle.
+    # Only chunks with a repeated digest carry their text through a shuffle. The
+    # digests are written first, so that Spark can split the join at a frequent one.
+    shared = written(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "digests")
     found = written(chunks.join(shared, "digest"), "chunks")
     is_kept = place.eqNullSafe(F.col("kept"))
-    kept = found.where(is_kept).select("digest", F.col("chunk").alias("kept_chunk")).distinct()
+    kept = written(found.where(is_kept).select("digest", F.col("chunk").alias("kept_chunk")).distinct(), "kept-chunks")
     return (
         found.where(~is_kept)
         .join(kept, "digest")
