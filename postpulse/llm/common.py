@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ def small_blocks(index: DataFrame, key: str, max_rows: int = BROADCAST_ROWS) ->
     return [index if n == 1 else index.where(F.pmod(F.xxhash64(key), F.lit(n)) == i) for i in range(n)]
 
 
+def small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df``, to be broadcast if it has ``BROADCAST_ROWS`` rows at most (by count,
+    or ``rows`` if given); else Spark joins it by a shuffle."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once. Spark would else compute an
+    expression used inside a higher-order function anew for each element."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def text_key(text: str) -> Column:
     """With the document ID, tells rows of one ID with different texts apart."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
@@ -52,6 +66,6 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose (doc_id, text_key) is not in ``dropped``, with
     their own columns only."""
-    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    gone = small(written(dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct(), "dropped"))
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_key("text") == gone["_gone_key"])
     return docs.join(gone, same, "left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import documents, text_key, written
+from postpulse.llm.common import bound, documents, small, text_key, written
 
 
 def _lines(text: str) -> Column:
@@ -20,10 +20,13 @@ def _lines(text: str) -> Column:
 
 def _ends(lines: Column, window: int, one_in: int) -> Column:
     """The numbers of the lines (from 1) that end a chunk; the last always does."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = lambda i: F.xxhash64(*[F.get(hashes, i - 1 - j) for j in range(window)])
-    inner = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.pmod(rolling(i), F.lit(one_in)) == 0)
-    return F.array_union(inner, F.array(F.size(lines)))
+
+    def cut(hashes: Column) -> Column:
+        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - 1 - j) for j in range(window)])
+        inner = F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: F.pmod(rolling(i), F.lit(one_in)) == 0)
+        return F.array_union(inner, F.array(F.size(hashes)))
+
+    return bound(F.transform(lines, lambda line: F.xxhash64(line)), cut)
 
 
 def line_chunks(docs: DataFrame, window: int = 2, one_in: int = 3) -> DataFrame:
@@ -54,7 +57,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     # Only chunks with a repeated digest carry their text through a shuffle. The
     # digests are written first, so that Spark can split the join at a frequent one.
     shared = written(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "digests")
-    found = written(chunks.join(shared, "digest"), "chunks")
+    found = written(chunks.join(small(shared), "digest"), "chunks")
     is_kept = place.eqNullSafe(F.col("kept"))
     kept = written(found.where(is_kept).select("digest", F.col("chunk").alias("kept_chunk")).distinct(), "kept-chunks")
     return (
@@ -74,17 +77,20 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     document and keep the same lines; an empty table stays empty. Columns of any
     other name are passed through.
     """
+    repeated = written(repeated_chunks(docs), "repeated")
     gone = (
-        repeated_chunks(docs)
-        .groupBy("doc_id", "text_key")
-        .agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("_gone"))
+        repeated.groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("first", "last")).alias("_gone"))
         .withColumnsRenamed({"doc_id": "_gone_id", "text_key": "_gone_key"})
     )
     same = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (text_key("text") == F.col("_gone_key"))
-    lines = _lines("text")
-    left = F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_gone")), lambda i: F.get(lines, i - 1))
+    numbers = F.flatten(F.transform("_gone", lambda chunk: F.sequence(chunk["first"], chunk["last"])))
+    left = bound(
+        _lines("text"),
+        lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), numbers), lambda i: F.get(lines, i - 1)),
+    )
     changed = F.col("_gone").isNotNull()
-    out = docs.join(gone, same, "left").withColumn("text", F.when(changed, F.array_join(left, "\n")).otherwise(F.col("text")))
+    out = docs.join(small(gone, repeated.count()), same, "left").withColumn("text", F.when(changed, F.array_join(left, "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
