@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import documents, text_key, written
+from postpulse.llm.common import documents, small, text_key, written
 
 #: Where a unit ends: line breaks, and white space after a full stop or the like.
 UNIT_BREAK = re.compile(r"\s*\n\s*|(?<=[.!?…。！？])\s+")
@@ -73,10 +73,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         _unit_batches, f"doc_id {id_type}, text_key long, n int, start int, end int, n_words int, high long, low long"
     )
     # The first half of the digest tells which units may repeat; only those travel further.
-    shared = cut.groupBy("high").agg(F.count("*").alias("copies")).where("copies > 1").select("high")
-    found = written(cut.join(shared, "high").distinct(), "units")
+    # Digests are written before they are joined, so that Spark can split a frequent one.
+    shared = written(cut.groupBy("high").agg(F.count("*").alias("copies")).where("copies > 1").select("high"), "digests")
+    found = written(cut.join(small(shared), "high").distinct(), "units")
     place = F.struct("doc_id", "text_key", "n")
-    first = found.groupBy("high", "low").agg(F.min(place).alias("kept"))
+    first = small(written(found.groupBy("high", "low").agg(F.min(place).alias("kept")), "first-units"))
     in_order = Window.partitionBy("doc_id", "text_key").orderBy("n")
     return (
         found.join(first, ["high", "low"])
