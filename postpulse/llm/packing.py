@@ -22,8 +22,8 @@ from postpulse.llm.tokens import default_vocabulary, encode
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 
-#: Rests numbered together in one task.
-GROUP_ROWS = 100_000
+#: Pieces of one length that are numbered together, about.
+GROUP_ROWS = 1_000
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -125,8 +125,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0)
     places = plan(counts)
 
     # Ranks within a length: numbered in groups of limited size, after the sizes of the groups before.
-    groups = max(1, int(counts.max() + n_full) // GROUP_ROWS)
-    group = F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(groups))
+    groups = F.lit([*(counts[:-1] // GROUP_ROWS + 1).tolist(), n_full // GROUP_ROWS + 1])
+    group = F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.get(groups, F.col("length")))
     grouped = pieces.withColumn("group", group)
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = grouped.groupBy("length", "group").agg(F.count("*").alias("n")).select("length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
