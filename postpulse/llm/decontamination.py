@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import documents, small_blocks, text_key, without, words, written
+from postpulse.llm.common import bound, documents, small_blocks, text_key, without, words, written
 
 BLOCKS = 4
 BITS = 64 // BLOCKS
@@ -28,20 +28,20 @@ RADIUS = 3 * BLOCKS - 1
 def _shingles(word_list: Column, k: int) -> Column:
     """Hashes of the runs of ``k`` words, repeats included; a shorter list is
     one run."""
-    last = F.greatest(F.size(word_list) - k + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(word_list, i, k)))
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - k + 1, F.lit(1)))
+    return bound(word_list, lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, k))))
 
 
 def _simhash(word_list: Column) -> Column:
     """A bit is 1 if it is set in over half the words' hashes."""
-    hashes = F.transform(word_list, lambda w: F.xxhash64(w))
     none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    ones = lambda b: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(63)),
-        none,
-        lambda bits, b: F.when(2 * ones(b) > F.size(word_list), bits.bitwiseOR(F.call_function("shiftleft", one, b))).otherwise(bits),
-    )
+
+    def fold(hashes: Column) -> Column:
+        ones = lambda b: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
+        add = lambda bits, b: F.when(2 * ones(b) > F.size(hashes), bits.bitwiseOR(F.call_function("shiftleft", one, b))).otherwise(bits)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), none, add)
+
+    return bound(F.transform(word_list, lambda w: F.xxhash64(w)), fold)
 
 
 def _blocks(fingerprint: Column) -> Column:
