@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 # Regular expressions of the cleaning rules, in Java syntax. In Java (without
 # UNICODE_CHARACTER_CLASS) \w is [A-Za-z0-9_] and \s is [ \t\n\x0B\f\r].
 MENTION_PATTERN = r"@\w*"
-URL_PATTERN = r"(https?:\/\/)(\s)*(www\.)?(\s)*((\w|\s)+\.)*([\w\-\s]+\/)*([\w\-]+)((\?)?[\w\s]*=\s*[\w\%&]*)*"
-EMOTICON_PATTERN = r"(\s?:X|:|;|=)(?:-)?(?:\)+|\(|O|D|P|S|\\|\/\s){1,}"
+# The look-ahead ends the search at once where no link can follow, such as in long white space.
+URL_PATTERN = r"https?://(?=[\s./]*[\w\-])\s*(?:www\.\s*)?(?:[\w\s]+\.)*(?:[\w\-\s]+/)*[\w\-]+(?:\??[\w\s]*=\s*[\w%&]*)*"
+EMOTICON_PATTERN = r"(\s?:X|:|;|=)(?:-)?(?:\)+|\(|O|D|P|S|\\|\/\s){1,}+"
 JOINER_PATTERN = r"(<br\s/><br\s/?)|(-)|(/)|(\')|(:)."
 # A digit run whose neighbours are not word characters (letters or digits of
 # any script, or '_'); the text's ends count as non-word.
@@ -81,8 +82,7 @@ def strip_urls(text: Column | str) -> Column:
 
 
 def strip_emoticons(text: Column | str) -> Column:
-    t = _col(text)
-    return _guarded(t, _emoticons_jvm(t), _strip_emoticons_long)
+    return _emoticons_jvm(_col(text))
 
 
 def strip_punctuation(text: Column | str) -> Column:
@@ -189,9 +189,6 @@ def _strip_urls_long(c: Column) -> Column:
     return _long_udf("url")(c)
 
 
-def _strip_emoticons_long(c: Column) -> Column:
-    return _long_udf("emoticon")(c)
-
 
 # The single rules by name, in the order clean_text applies them.
 RULES = {

@@ -85,14 +85,19 @@ class Classifier:
         return self.pipeline.transform(docs)
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """The pipeline under ``path``/pipeline, the classes as a small table beside it."""
+        from pyspark.sql import SparkSession
+
+        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        rows = SparkSession.getActiveSession().createDataFrame([(int(c),) for c in self.classes], "class INT")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/classes")
 
     @staticmethod
     def load(path: str) -> "Classifier":
-        pipe = PipelineModel.load(path)
-        statement = pipe.stages[-1].getStatement()
-        inside = statement.split("element_at(array(", 1)[1].split(")", 1)[0]
-        return Classifier(pipe, [int(x) for x in inside.split(",")])
+        from pyspark.sql import SparkSession
+
+        classes = SparkSession.getActiveSession().read.parquet(f"{path}/classes").orderBy("class").collect()
+        return Classifier(PipelineModel.load(f"{path}/pipeline"), [r[0] for r in classes])
 
     @property
     def model(self):
@@ -110,7 +115,9 @@ def fit_classifier(
     ``max_iter`` overrides the model's iteration limit (e.g. 10 instead of 20
     for the quicker logistic regression)."""
     classes = classes or seen_classes(train_features)
-    fitted = _estimator(model, max_iter).fit(index_labels(train_features, classes))
+    # A table that has the index already is passed on as it is, so that its cache is used.
+    indexed = train_features if LABEL_INDEX in train_features.columns else index_labels(train_features, classes)
+    fitted = _estimator(model, max_iter).fit(indexed)
     return Classifier(PipelineModel(stages=[*features.stages, fitted, label_back(classes)]), classes)
 
 

@@ -53,3 +53,11 @@ def union_shards(shards: Sequence[DataFrame], schema: T.StructType) -> DataFrame
     for df in shards[1:]:
         out = out.union(df.toDF(*schema.fieldNames()))
     return out
+
+
+def shard_range(text: str | None) -> tuple[int, int] | None:
+    """"3-7" as (3, 7) and "5" as (5, 5); None or empty text means all shards."""
+    if not text:
+        return None
+    first, _, last = text.partition("-")
+    return int(first), int(last or first)

@@ -86,6 +86,18 @@ def extract_id_files(spark: SparkSession, csv_paths, target: str, resume: bool =
     return sinks.write_id_text(id_lines_of(files.read_scores_csv(spark, csv_paths)), target, resume=resume)
 
 
+def load_raw_posts(spark: SparkSession, jsonl_paths, posts_table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Load JSON Lines files of fetched posts: all posts, typed, into the Parquet
+    table ``posts_table`` and lines that are not JSON objects, with their file, into
+    ``quarantine``. Returns both tables; together they have a row for every line
+    that is not blank."""
+    parsed = files.read_posts_jsonl(spark, jsonl_paths, keep_malformed=True, schema=files.FETCHED_POST_SCHEMA)
+    good, bad = files.good_posts(parsed), files.malformed_lines(parsed)
+    good.write.mode("errorifexists").parquet(posts_table)
+    bad.write.mode("errorifexists").parquet(quarantine)
+    return spark.read.schema(good.schema).parquet(posts_table), spark.read.schema(bad.schema).parquet(quarantine)
+
+
 def sink_posts_tsv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the posts as per-shard TSV files into a new folder (an existing
     one is refused) and return the files read back."""

@@ -59,14 +59,6 @@ def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.shard_inventory(tables.manifest(spark, data_dir), data)
 
 
-def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All score shards as one table by column position, repeats kept."""
-    from postpulse.operators.shards import union_shards as union
-
-    scores = tables.scores(spark, data_dir)
-    return union([scores.select("tweet_id", "sentiment", "shard")], scores.schema)
-
-
 def scan_shard_range(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Score rows of shards 1 to n; fails naming a listed shard with no rows."""
     from postpulse.operators.shards import select_shards
@@ -138,7 +130,6 @@ SELECT m.file_name, coalesce(m.dataset, c.dataset) AS dataset, coalesce(m.shard,
        coalesce(c.n, 0) AS n_rows, m.file_name IS NOT NULL AND coalesce(c.n, 0) = 0 AS missing
 FROM shard_manifest m FULL OUTER JOIN c ON m.dataset = c.dataset AND m.shard = c.shard"""
 
-UNION_SHARDS_SQL = "SELECT tweet_id, sentiment, shard FROM post_scores"
 
 SCAN_SHARD_RANGE_SQL = "SELECT tweet_id, sentiment, shard FROM post_scores WHERE shard BETWEEN 1 AND 30"
 

@@ -23,24 +23,18 @@ from postpulse.operators import metrics as M
 from postpulse.operators import models as MD
 from postpulse.operators.layout import by_key, spread
 from postpulse.operators.posts import latest_post_versions
-from postpulse.operators.shards import select_shards
+from postpulse.operators.shards import shard_range
 from postpulse.sources import tables
 from postpulse.workspace import shared_dir
 
 
 def corpus_posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
     """The post columns the corpus needs, spread over the cluster's cores."""
-    posts = tables.posts(spark, data_dir)
-    if shards:
-        posts = select_shards(posts, tables.manifest(spark, data_dir), "posts", *shards)
-    return spread(posts.select("id_str", "full_text"))
+    return spread(tables.posts(spark, data_dir, shards).select("id_str", "full_text"))
 
 
 def corpus_scores(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
-    scores = tables.scores(spark, data_dir)
-    if shards:
-        scores = select_shards(scores, tables.manifest(spark, data_dir), "scores", *shards)
-    return scores
+    return tables.scores(spark, data_dir, shards)
 
 
 def split_corpus(
@@ -73,7 +67,10 @@ class _Prepared:
         self.n_train = self.train_rows.count()
         self.features = FT.fit_features(self.train_rows, kind)
         parts = max(1, -(-self.n_train // TRAIN_ROWS_PER_PARTITION))
-        train = self.features.transform(self.train_rows)
+        # Only the label, its index and the vector: texts and tokens are not cached,
+        # and a fit finds the table cached as it reads it.
+        self.classes = MD.seen_classes(self.train_rows)
+        train = MD.index_labels(self.features.transform(self.train_rows), self.classes).select("label", MD.LABEL_INDEX, "features")
         if parts < train.rdd.getNumPartitions():
             # A shuffle of the sparse vectors, so featurising keeps every task.
             train = train.repartition(parts)
@@ -317,13 +314,12 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="postpulse.plans.training", description="Train and evaluate the sentiment classifier.")
     ap.add_argument("--data", required=True, help="folder of the input tables")
     ap.add_argument("--out", required=True, help="output folder for model/ and metrics/")
-    ap.add_argument("--shards", default="1-4", help="shard range, e.g. 1-4")
+    ap.add_argument("--shards", help="shard range, e.g. 1-4 (default: all shards)")
     ap.add_argument("--partitions", type=int, default=None, help="hash-partition the corpus by post ID")
     args = ap.parse_args(argv)
-    first, _, last = args.shards.partition("-")
     spark = SparkSession.builder.appName("postpulse train and evaluate").config("spark.ui.enabled", "false").getOrCreate()
     metrics = train_and_evaluate(
-        spark, args.data, f"{args.out}/model", args.partitions, (int(first), int(last or first))
+        spark, args.data, f"{args.out}/model", args.partitions, shard_range(args.shards)
     )
     metrics.write.mode("errorifexists").parquet(f"{args.out}/metrics")
     for row in metrics.collect():

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import trends as T
-from postpulse.operators.shards import select_shards
+from postpulse.operators.shards import shard_range
 from postpulse.plans import duck as D
-from postpulse.sources import tables
+from postpulse.plans.ingest import id_lines_of
+from postpulse.sources import files, sinks, tables
 
 
 def date_posts_by_id(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -40,12 +41,7 @@ def daily_volume(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFra
 
 
 def _inputs(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None):
-    scores, ids = tables.scores(spark, data_dir), tables.id_lines(spark, data_dir)
-    if shards:
-        manifest = tables.manifest(spark, data_dir)
-        scores = select_shards(scores, manifest, "scores", *shards)
-        ids = select_shards(ids, manifest, "ids", *shards)
-    return scores, ids
+    return tables.scores(spark, data_dir, shards), tables.id_lines(spark, data_dir, shards)
 
 
 def trend_report(
@@ -56,6 +52,17 @@ def trend_report(
     return T.trend_report(*_inputs(spark, data_dir, shards), tz)
 
 
+def trends_from_files(
+    spark: SparkSession, scores_dir: str, ids_dir: str, tz: str = "UTC", shards: tuple[int, int] | None = None
+) -> DataFrame:
+    """The trend report from score files alone: their IDs are first written to ID
+    files under ``ids_dir``, from which the volume is then counted. A missing
+    shard of a given range is an error naming it."""
+    scores = tables.scores(spark, scores_dir, shards)
+    sinks.write_id_text(id_lines_of(scores), ids_dir)
+    return T.trend_report(scores, files.read_id_text(spark, ids_dir, line_sep="\n"), tz)
+
+
 def trend_series(
     spark: SparkSession, data_dir: str, tz: str = "UTC", shards: tuple[int, int] | None = None
 ) -> DataFrame:
@@ -72,11 +79,10 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="postpulse.plans.trends", description="Daily sentiment and volume trends.")
     ap.add_argument("--data", required=True, help="folder of the input tables")
     ap.add_argument("--out", required=True, help="output folder")
-    ap.add_argument("--shards", default="1-30", help="shard range, e.g. 1-30")
+    ap.add_argument("--shards", help="shard range, e.g. 1-30 (default: all shards)")
     ap.add_argument("--tz", default="UTC", help="time zone of the calendar days")
     args = ap.parse_args(argv)
-    first, _, last = args.shards.partition("-")
-    shards = (int(first), int(last or first))
+    shards = shard_range(args.shards)
     spark = SparkSession.builder.appName("postpulse trend report").config("spark.ui.enabled", "false").getOrCreate()
     trend_report(spark, args.data, args.tz, shards).write.mode("errorifexists").parquet(f"{args.out}/report")
     series = trend_series(spark, args.data, args.tz, shards)

@@ -126,6 +126,40 @@ def read_posts_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return _with_shard(df, POST_FIELDS)
 
 
+def parse_posts(lines: DataFrame, schema: T.StructType = POST_SCHEMA) -> DataFrame:
+    """Text ``lines`` (value, and _metadata of their file) as posts.
+
+    A value that does not fit its field is null and leaves the other fields as
+    they are. Columns: shard, the schema's fields, ``_corrupt_record`` (the text
+    of a line that is not a JSON object, else null) and ``_file``. Blank lines
+    are skipped. Works on batch and streaming tables alike."""
+    fields = [f for f in schema.fields if f.name != "shard"]
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt_record",
+        "timestampFormat": JSON_TIMESTAMP_FORMAT,
+    }
+    parse_schema = T.StructType([*fields, T.StructField("_corrupt_record", T.StringType())])
+    # The parser flags lines with a misfit value as well; only those are looked at again.
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
+    bad = F.col("r._corrupt_record").isNotNull() & ~is_object
+    return (
+        lines.where(F.length(F.trim(F.col("value"))) > 0)
+        .select(
+            shard_of_path(F.col("_metadata.file_path")).alias("shard"),
+            F.col("_metadata.file_path").alias("_file"),
+            "value",
+            F.from_json(F.col("value"), parse_schema, options).alias("r"),
+        )
+        .select(
+            "shard",
+            *[F.col(f"r.{f.name}").alias(f.name) for f in fields],
+            F.when(bad, F.col("value")).alias("_corrupt_record"),
+            "_file",
+        )
+    )
+
+
 def read_posts_jsonl(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -133,49 +167,31 @@ def read_posts_jsonl(
     schema: T.StructType = POST_SCHEMA,
 ) -> DataFrame:
     """JSON Lines post files under a declared schema (by default the three
-    fields full_text, id_str, created_at); every other field is skipped by the
-    parser, a missing field is null, blank lines are skipped and malformed
-    lines are left out unless ``keep_malformed``.
-
-    Files are read as text lines (splittable) and parsed with ``from_json``.
-    With ``keep_malformed`` a column ``_corrupt_record`` holds the text of
-    lines that are not JSON objects (null for good lines) and ``_file`` the
-    file of every line; split them off with :func:`malformed_lines`.
+    fields full_text, id_str, created_at), read as :func:`parse_posts` says;
+    every other field is skipped by the parser and a missing field is null.
+
+    Lines that are not JSON objects are left out unless ``keep_malformed``; then
+    split them off with :func:`malformed_lines`.
     Columns: shard, the schema's fields."""
-    fields = [f.name for f in schema.fields if f.name != "shard"]
-    parse_schema = T.StructType([f for f in schema.fields if f.name != "shard"]).add(
-        T.StructField("_corrupt_record", T.StringType())
-    )
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-        "timestampFormat": JSON_TIMESTAMP_FORMAT,
-    }
-    lines = spark.read.option("recursiveFileLookup", True).text(_paths(paths))
-    lines = lines.where(F.length(F.trim(F.col("value"))) > 0)
-    parsed = lines.select(
-        shard_of_path(F.col("_metadata.file_path")).alias("shard"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.from_json(F.col("value"), parse_schema, options).alias("r"),
-    )
-    if not keep_malformed:
-        parsed = parsed.where(F.col("r._corrupt_record").isNull())
-        return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in fields])
-    cols = fields + ["_corrupt_record"]
-    return parsed.select("shard", *[F.col(f"r.{c}").alias(c) for c in cols], "_file")
+    parsed = parse_posts(spark.read.option("recursiveFileLookup", True).text(_paths(paths)), schema)
+    return parsed if keep_malformed else good_posts(parsed)
+
+
+def good_posts(parsed: DataFrame) -> DataFrame:
+    """The posts among the lines of :func:`parse_posts`."""
+    return parsed.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record", "_file")
 
 
 def malformed_lines(df: DataFrame) -> DataFrame:
     """The lines set aside by ``read_posts_jsonl(keep_malformed=True)``:
-    shard, file, line. The good rows are
-    ``df.where(col('_corrupt_record').isNull()).drop('_corrupt_record', '_file')``."""
+    shard, file, line. The others are :func:`good_posts`."""
     return df.where(F.col("_corrupt_record").isNotNull()).select(
         "shard", F.col("_file").alias("file"), F.col("_corrupt_record").alias("line")
     )
 
 
-def read_id_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """ID-list text files: one row per line (LF, CRLF or a lone CR end a line),
-    blank lines included as ''. Columns: value, shard."""
-    df = spark.read.option("recursiveFileLookup", True).text(_paths(paths))
+def read_id_text(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """ID-list text files: one row per line (LF, CRLF or a lone CR end a line,
+    or only ``line_sep`` if given), blank lines included as ''. Columns: value, shard."""
+    df = spark.read.option("recursiveFileLookup", True).text(_paths(paths), lineSep=line_sep)
     return _with_shard(df, ["value"]).select("value", "shard")

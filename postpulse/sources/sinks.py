@@ -82,32 +82,25 @@ def published_shards(spark: SparkSession, target: str) -> list[int]:
     return sorted(out)
 
 
-# Rows per output file. A shard with more rows is spread over several files,
-# written by as many tasks, so one large shard never funnels through one task.
-ROWS_PER_FILE = 5_000_000
-
-
-def _files_per_shard(df: DataFrame, rows_per_file: int) -> dict[int, int]:
-    """Number of files for each shard (one small aggregation over the shard
-    column; one row per shard comes back to the Spark driver)."""
-    counts = df.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
-    return {r.shard: max(1, -(-r.n // rows_per_file)) for r in counts}
-
-
-def _spread_by_shard(df: DataFrame, rows_per_file: int) -> DataFrame:
-    """Hash-partition on (shard, salt) into one partition per planned file, so
-    a small shard is one file and a large one is written by several tasks."""
-    plan = _files_per_shard(df, rows_per_file)
-    total = max(1, sum(plan.values()))
-    split = {k: v for k, v in plan.items() if v > 1}
-    if not split:
-        return df.repartition(total, F.col("shard"))
-    pairs = []
-    for shard, n in split.items():
-        pairs += [F.lit(shard), F.lit(n)]
-    n_files = F.coalesce(F.create_map(*pairs)[F.col("shard")], F.lit(1))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n_files)
-    return df.repartition(total, F.col("shard"), salt)
+def _spread_by_shard(df: DataFrame, files_per_shard: int) -> DataFrame:
+    """One partition, and so one task and one file, for each of the
+    ``files_per_shard`` files of a shard; rows are dealt to them at random, so
+    repeated lines spread too. Only the shard numbers come back to the driver."""
+    shards = [r[0] for r in df.select("shard").distinct().collect()]
+    if not shards:
+        return df
+    at = F.array_position(F.array(*[F.coalesce(F.lit(n), F.lit(-1)) for n in shards]), F.coalesce("shard", F.lit(-1))) - 1
+    part = at * files_per_shard + (F.floor(F.rand(0) * files_per_shard) if files_per_shard > 1 else 0)
+    return df.repartitionById(len(shards) * files_per_shard, part.cast("int"))
+
+
+def _name_files(fs: _FileSystem, folder: list[str], prefix: str, ext: str) -> None:
+    """Names the part files of one shard folder by shard number."""
+    shard = int(folder[-1].split("=", 1)[1])
+    for i, part in enumerate(sorted(f for f in fs.children(*folder) if f.startswith("part-"))):
+        named = f"{prefix}_{shard:02d}{f'_{i}' if i else ''}.{ext}"
+        if not fs.rename(fs.path(*folder, part), fs.path(*folder, named)):
+            raise OSError(f"could not rename {part} to {named}")
 
 
 def write_per_shard(
@@ -116,15 +109,17 @@ def write_per_shard(
     fmt: str,
     options: dict[str, str] | None = None,
     resume: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
+    files_per_shard: int = 1,
+    name: tuple[str, str] | None = None,
 ) -> list[int]:
     """Write ``df`` (which has a ``shard`` column) as one folder per shard.
 
     Without ``resume`` an existing target is refused. With ``resume`` shards
-    already published are left alone and filtered out before the write. A
-    shard of up to ``rows_per_file`` rows becomes exactly one file; a larger
-    one is spread over ceil(rows / rows_per_file) files and tasks. Returns the
-    shards written.
+    already published are left alone and filtered out before the write. Each
+    shard becomes one file, whatever its size, or ``files_per_shard`` files written
+    by as many tasks. With ``name`` = (prefix, extension) a file is called
+    ``<prefix>_<NN>.<extension>``, and further ones of a shard ``<prefix>_<NN>_<i>``.
+    Returns the shards written.
     """
     spark = df.sparkSession
     fs = _FileSystem(spark, target)
@@ -134,7 +129,7 @@ def write_per_shard(
             raise FileExistsError(f"output folder already exists: {target}")
         done = published_shards(spark, target)
     todo = df.where(~F.col("shard").isin(done)) if done else df
-    todo = _spread_by_shard(todo, rows_per_file)
+    todo = _spread_by_shard(todo, files_per_shard)
     run = f"{STAGING}/{uuid.uuid4().hex}"
     stage_path = f"{target.rstrip('/')}/{run}"
     writer = todo.write.mode("errorifexists").partitionBy("shard").format(fmt)
@@ -142,39 +137,42 @@ def write_per_shard(
         writer = writer.option(k, v)
     writer.save(stage_path)
     written = []
-    for name in fs.children(*run.split("/")):
-        if not name.startswith("shard="):
+    for folder in fs.children(*run.split("/")):
+        if not folder.startswith("shard="):
             continue
-        dst = fs.path(name)
+        if name:
+            _name_files(fs, [*run.split("/"), folder], *name)
+        dst = fs.path(folder)
         if fs.fs.exists(dst):
-            raise FileExistsError(f"shard already published: {target}/{name}")
-        if not fs.rename(fs.path(*run.split("/"), name), dst):
-            raise OSError(f"could not publish {name} into {target}")
-        written.append(int(name.split("=", 1)[1]))
+            raise FileExistsError(f"shard already published: {target}/{folder}")
+        if not fs.rename(fs.path(*run.split("/"), folder), dst):
+            raise OSError(f"could not publish {folder} into {target}")
+        written.append(int(folder.split("=", 1)[1]))
     fs.delete(fs.path(*run.split("/")))
     return sorted(written)
 
 
 def write_posts_tsv(
-    posts: DataFrame, target: str, resume: bool = False, rows_per_file: int = ROWS_PER_FILE
+    posts: DataFrame, target: str, resume: bool = False, files_per_shard: int = 1
 ) -> list[int]:
     """Post text, ID and creation time as tab-separated files with a header,
-    one folder (one file unless the shard is large) per shard. Any text
+    one folder and file (``posts_NN.tsv``) per shard. Any text
     survives: tabs, line feeds, CRLF, quotes, backslashes and outer spaces."""
     df = posts.select("shard", "full_text", "id_str", "created_at")
-    return write_per_shard(df, target, "csv", TSV_OPTIONS, resume, rows_per_file)
+    return write_per_shard(df, target, "csv", TSV_OPTIONS, resume, files_per_shard, ("posts", "tsv"))
 
 
 def write_id_text(
-    ids: DataFrame, target: str, resume: bool = False, rows_per_file: int = ROWS_PER_FILE
+    ids: DataFrame, target: str, resume: bool = False, files_per_shard: int = 1
 ) -> list[int]:
-    """One string column ``value`` as text lines, one folder per shard."""
+    """One string column ``value`` as text lines, one folder and file
+    (``ids_NN.txt``) per shard."""
     df = ids.select("shard", "value")
-    return write_per_shard(df, target, "text", None, resume, rows_per_file)
+    return write_per_shard(df, target, "text", None, resume, files_per_shard, ("ids", "txt"))
 
 
-def append_id_text(ids: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def append_id_text(ids: DataFrame, target: str, files_per_shard: int = 1) -> None:
     """Append ``value`` lines to the per-shard text output under ``target``,
     keeping what is already there (appending twice doubles every line)."""
-    df = _spread_by_shard(ids.select("shard", "value"), rows_per_file)
+    df = _spread_by_shard(ids.select("shard", "value"), files_per_shard)
     df.write.mode("append").partitionBy("shard").text(target)

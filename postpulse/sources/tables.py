@@ -9,7 +9,8 @@ A data folder holds either the Parquet tables (``post_scores.parquet``, ...)
 or the raw shard files themselves (``scores_NN.csv``, ``ids_NN.txt``,
 ``posts_NN.jsonl``); when a table is absent its raw files are read with the
 declared schemas of :mod:`postpulse.sources.files`, so every job runs on
-either layout.
+either layout. The folders ``ids`` and ``posts`` written there by the ingest jobs
+take the place of the raw ID and post files.
 """
 
 from __future__ import annotations
@@ -38,32 +39,75 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return _FileSystem(spark, data_dir).exists(f"{name}.parquet")
 
 
-def _raw(data_dir: str, pattern: str) -> str:
-    return f"{data_dir.rstrip('/')}/{pattern}"
+def _select(spark: SparkSession, data_dir: str, table: str, dataset: str, shards: tuple[int, int] | None) -> DataFrame | None:
+    """The Parquet table, or its rows of ``shards``; None if there is no such table."""
+    from postpulse.operators.shards import select_shards
 
+    if not has_table(spark, data_dir, table):
+        return None
+    rows = read_table(spark, data_dir, table)
+    return select_shards(rows, manifest(spark, data_dir), dataset, *shards) if shards else rows
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    if has_table(spark, data_dir, POST_SCORES):
-        return read_table(spark, data_dir, POST_SCORES)
+
+def _raw(spark: SparkSession, data_dir: str, prefix: str, ext: str, shards: tuple[int, int] | None) -> str | list[str]:
+    """Paths of the raw shard files; a missing one of a given range is an error."""
+    from postpulse.sources.files import shard_files
+
+    if shards:
+        return shard_files(spark, data_dir, prefix, ext, *shards)
+    return f"{data_dir.rstrip('/')}/{prefix}_*.{ext}"
+
+
+def _ingested(spark: SparkSession, data_dir: str, name: str, shards: tuple[int, int] | None) -> str | list[str] | None:
+    """Shard folders that the ingest jobs wrote to ``<data_dir>/<name>``, if any."""
+    from postpulse.operators.shards import MissingShardError
+    from postpulse.sources.sinks import published_shards
+
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    there = published_shards(spark, folder)
+    if not there or not shards:
+        return folder if there else None
+    missing = sorted(set(range(shards[0], shards[1] + 1)) - set(there))
+    if missing:
+        raise MissingShardError(f"{name}: shard(s) {', '.join(map(str, missing))} missing in {folder}")
+    return [f"{folder}/shard={n}" for n in range(shards[0], shards[1] + 1)]
+
+
+def scores(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """Score lines, of the files ``shards`` = (first, last) or of all."""
+    table = _select(spark, data_dir, POST_SCORES, "scores", shards)
+    if table is not None:
+        return table
     from postpulse.sources.files import read_scores_csv
 
-    return read_scores_csv(spark, _raw(data_dir, "scores_*.csv"))
+    return read_scores_csv(spark, _raw(spark, data_dir, "scores", "csv", shards))
 
 
-def id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    if has_table(spark, data_dir, ID_LINES):
-        return read_table(spark, data_dir, ID_LINES)
+def id_lines(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """ID lines, of the files ``shards`` = (first, last) or of all."""
+    table = _select(spark, data_dir, ID_LINES, "ids", shards)
+    if table is not None:
+        return table
     from postpulse.sources.files import read_id_text
 
-    return read_id_text(spark, _raw(data_dir, "ids_*.txt"))
+    extracted = _ingested(spark, data_dir, "ids", shards)
+    if extracted:
+        return read_id_text(spark, extracted, line_sep="\n")
+    return read_id_text(spark, _raw(spark, data_dir, "ids", "txt", shards))
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    if has_table(spark, data_dir, HYDRATED_POSTS):
-        return read_table(spark, data_dir, HYDRATED_POSTS)
-    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl
+def posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """Fetched posts, of the files ``shards`` = (first, last) or of all. Posts that
+    were flattened to tab-separated files have only text, ID and creation time."""
+    table = _select(spark, data_dir, HYDRATED_POSTS, "posts", shards)
+    if table is not None:
+        return table
+    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl, read_posts_tsv
 
-    df = read_posts_jsonl(spark, _raw(data_dir, "posts_*.jsonl"), schema=FETCHED_POST_SCHEMA)
+    flattened = _ingested(spark, data_dir, "posts", shards)
+    if flattened:
+        return read_posts_tsv(spark, flattened)
+    df = read_posts_jsonl(spark, _raw(spark, data_dir, "posts", "jsonl", shards), schema=FETCHED_POST_SCHEMA)
     return df.select(*[f.name for f in FETCHED_POST_SCHEMA.fields], "shard")
 
 

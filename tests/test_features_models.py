@@ -244,3 +244,15 @@ def test_saved_idf_model_transforms_new_text_the_same_way(spark, odd_dir, scratc
         return (r.tweet_id, r.label, r.bucket, round(r.weight, 9))
 
     assert sorted(map(key, fitted.collect())) == sorted(map(key, again.collect()))
+
+
+def test_only_labels_and_vectors_are_cached(spark, mid_dir):
+    from postpulse.plans import training
+
+    prep = training._Prepared(training.split_corpus(spark, mid_dir))
+    assert prep.train.columns == ["label", "label_idx", "features"]
+    assert prep.train.storageLevel.useMemory
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    training.MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before + 1
+    prep.release()

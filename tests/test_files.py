@@ -28,7 +28,7 @@ def test_posts_tsv_round_trip_keeps_any_text(spark, odd_dir, scratch_dir):
     # One file per shard, and an existing folder is refused.
     shard_dirs = [d for d in os.listdir(target) if d.startswith("shard=")]
     for d in shard_dirs:
-        assert len([f for f in os.listdir(os.path.join(target, d)) if f.endswith(".csv")]) == 1
+        assert len([f for f in os.listdir(os.path.join(target, d)) if f.endswith(".tsv")]) == 1
     with pytest.raises(FileExistsError):
         sinks.write_posts_tsv(posts, target)
 
@@ -107,15 +107,19 @@ def test_jsonl_reader_ignores_other_fields_and_sets_aside_bad_lines(spark, scrat
     assert bad[0].file.endswith("posts_03.jsonl")
 
 
-def test_large_shard_is_spread_over_files(spark, scratch_dir):
-    # Made-up lines: shard 1 holds most rows.
-    rows = [(1, f"{i}") for i in range(50)] + [(2, "a"), (2, "b")]
+def test_shard_is_one_named_file_or_as_many_as_asked(spark, scratch_dir):
+    # Made-up lines: shard 1 holds most rows, many of them equal.
+    rows = [(1, "")] * 400 + [(1, f"{i}") for i in range(50)] + [(2, "a"), (2, "b")]
     df = spark.createDataFrame(rows, "shard int, value string")
     target = os.path.join(scratch_dir, "hot")
-    sinks.write_id_text(df, target, rows_per_file=10)
+    whole = os.path.join(scratch_dir, "whole")
+    sinks.write_id_text(df, whole)
+    assert [f for n in (1, 2) for f in os.listdir(os.path.join(whole, f"shard={n}")) if not f.startswith(".")] == ["ids_01.txt", "ids_02.txt"]
+    sinks.write_id_text(df, target, files_per_shard=4)
     hot = [f for f in os.listdir(os.path.join(target, "shard=1")) if f.endswith(".txt")]
     cold = [f for f in os.listdir(os.path.join(target, "shard=2")) if f.endswith(".txt")]
-    assert len(cold) == 1 and 2 <= len(hot) <= 5
+    sizes = [os.path.getsize(os.path.join(target, "shard=1", f)) for f in hot]
+    assert 1 <= len(cold) <= 2 and len(hot) == 4 and max(sizes) < 2 * min(sizes)
     back = files.read_id_text(spark, target)
     assert sorted((r.shard, r.value) for r in back.collect()) == sorted(rows)
 

@@ -1,14 +1,17 @@
 """Jobs over a folder of raw shard files give the same results as over the
 tables those files hold."""
 
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans import corpus, quality, trends
-from postpulse.sources import sinks, tables
+from postpulse.plans import corpus, ingest, quality, training, trends
+from postpulse.sources import files, sinks, tables
 from postpulse.sources.files import JSON_TIMESTAMP_FORMAT
 from postpulse.sources.sinks import _FileSystem
+from postpulse.streaming import jobs
 
 
 def _as_shard_files(df, folder, prefix, ext, fmt, options=None):
@@ -42,3 +45,48 @@ def test_jobs_read_raw_shard_files(spark, odd_dir, scratch_dir):
     a = corpus.training_corpus(spark, raw)
     b = corpus.training_corpus(spark, odd_dir).where(F.col("tweet_id") != "")
     assert rows(a) == rows(b)
+
+
+def test_every_json_line_is_accounted_for(spark, scratch_dir):
+    raw = os.path.join(scratch_dir, "faulty")
+    os.makedirs(raw)
+    # Made-up posts: a count beyond its type, an odd time, a line cut off, others that are no objects.
+    good = [
+        {"id_str": "1", "full_text": "a", "retweet_count": 3_000_000_000, "author": {"id": 5, "followers_count": 1 << 40}},
+        {"id_str": "2", "full_text": "b", "retweet_count": 4, "fetched_at": "2029-03-07T09:46:21Z", "hashtags": []},
+        {"id_str": "3", "full_text": "c", "author": 7, "fetched_at": "2029-03-07T09:46:21.000001Z"},
+    ]
+    bad = ['{"id_str": "4", "full_text": "d"', "5", "[1]", "no json"]
+    with open(os.path.join(raw, "posts_05.jsonl"), "w") as fh:
+        fh.write("\n".join([*map(json.dumps, good), "", *bad]) + "\n")
+    posts, malformed = ingest.load_raw_posts(spark, raw, f"{scratch_dir}/table", f"{scratch_dir}/bad")
+    rows = {r.id_str: r for r in posts.collect()}
+    assert {i: r.full_text for i, r in rows.items()} == {"1": "a", "2": "b", "3": "c"}
+    assert rows["1"].retweet_count is None and rows["1"].author.id == 5 and rows["1"].author.followers_count is None
+    assert rows["2"].fetched_at is None and rows["2"].retweet_count == 4 and rows["2"].hashtags == []
+    assert rows["3"].author is None and rows["3"].fetched_at is not None
+    assert sorted(r.line for r in malformed.collect()) == sorted(bad)
+    out = os.path.join(scratch_dir, "stream")
+    jobs.stream_flatten_posts(spark, raw, f"{out}/posts", f"{out}/c1").awaitTermination()
+    jobs.stream_malformed_lines(spark, raw, f"{out}/bad", f"{out}/c2").awaitTermination()
+    assert sorted(r.id_str for r in files.read_posts_tsv(spark, f"{out}/posts").collect()) == ["1", "2", "3"]
+    assert sorted(r.line for r in spark.read.parquet(f"{out}/bad").collect()) == sorted(bad)
+
+
+def test_submitted_jobs_run_in_a_chain_on_raw_files(spark, small_dir, scratch_dir):
+    raw = os.path.join(scratch_dir, "chain")
+    os.makedirs(raw)
+    csv = {"quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    scores = tables.scores(spark, small_dir).where("shard <= 40")
+    _as_shard_files(scores.select("shard", "tweet_id", "sentiment"), raw, "scores", "csv", "csv", csv)
+    _as_shard_files(tables.posts(spark, small_dir).where("shard <= 40"), raw, "posts", "jsonl", "json", {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    ingest.main(["extract-ids", "--data", raw, "--out", f"{raw}/ids"])
+    ingest.main(["flatten-posts", "--data", raw, "--out", f"{raw}/posts"])
+    trends.main(["--data", raw, "--out", f"{scratch_dir}/all"])
+    trends.main(["--data", raw, "--out", f"{scratch_dir}/some", "--shards", "3-9"])
+    volume = lambda name: spark.read.parquet(f"{scratch_dir}/{name}/report").agg(F.sum("post_count")).first()[0]
+    assert volume("all") == scores.count() and volume("some") == scores.where("shard BETWEEN 3 AND 9").count()
+    with pytest.raises(Exception, match="41"):
+        trends.main(["--data", raw, "--out", f"{scratch_dir}/none", "--shards", "39-41"])
+    training.main(["--data", raw, "--out", f"{scratch_dir}/model"])
+    assert spark.read.parquet(f"{scratch_dir}/model/metrics").first().n_train > 0

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import corpus as C
 from postpulse.operators import shards as SH
+from postpulse.plans import authors as PA
 from postpulse.plans import corpus as PC
 from postpulse.plans import hydration as PH
 from postpulse.plans import quality as PQ
@@ -25,7 +26,9 @@ CASES = [
     (PQ.late_score_rows, PQ.LATE_SCORE_ROWS_SQL),
     (PQ.reconcile_ids, PQ.RECONCILE_IDS_SQL),
     (PQ.shard_inventory, PQ.SHARD_INVENTORY_SQL),
-    (PQ.union_shards, PQ.UNION_SHARDS_SQL),
+    (PA.author_activity, PA.AUTHOR_ACTIVITY_SQL),
+    (PA.author_balanced_trend, PA.AUTHOR_BALANCED_TREND_SQL),
+    (PA.daily_hashtag_trend, PA.DAILY_HASHTAG_TREND_SQL),
     (PQ.scan_shard_range, PQ.SCAN_SHARD_RANGE_SQL),
     (PQ.latest_post_versions, PQ.LATEST_POST_VERSIONS_SQL),
 ]

@@ -105,7 +105,8 @@ def test_watermarked_trend_drops_late_scores(spark, scratch_dir):
     day = dt.datetime(2029, 3, 10, 12)
     # Made-up score files, one per micro-batch.
     batches = [
-        [(_post_id(day, 1), 0.5), (_post_id(day, 2), -0.5), (_post_id(day + dt.timedelta(days=3)), 1.0)],
+        # The last ID is dated long after its file was collected; it must not close the other days.
+        [(_post_id(day, 1), 0.5), (_post_id(day, 2), -0.5), (_post_id(day + dt.timedelta(days=3)), 1.0), ("9000000000000000000", 1.0)],
         [(_post_id(day + dt.timedelta(days=10)), 0.0)],
         [(_post_id(day, 3), -1.0), (_post_id(day + dt.timedelta(days=20)), 0.25)],
     ]
@@ -114,7 +115,8 @@ def test_watermarked_trend_drops_late_scores(spark, scratch_dir):
             fh.write("".join(f"{t},{s}\n" for t, s in rows))
         os.utime(os.path.join(src, f"scores_{i + 1:02d}.csv"), (1_000_000 + i, 1_000_000 + i))
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    q = jobs.stream_trend_with_watermark(spark, src, out, ckpt, lateness="2 days", max_files=1)
+    manifest = spark.createDataFrame([("scores", n, dt.date(2029, 4, 1)) for n in (1, 2, 3)], "dataset string, shard int, collected_on date")
+    q = jobs.stream_trend_with_watermark(spark, src, manifest, out, ckpt, lateness="2 days", max_files=1)
     q.awaitTermination()
     rows = spark.read.parquet(out).collect()
     got = {r.day: (r.avg_sentiment, r.n_scores) for r in rows}
@@ -123,6 +125,10 @@ def test_watermarked_trend_drops_late_scores(spark, scratch_dir):
     assert got[dt.date(2029, 3, 10)] == (0.0, 2)
     assert got[dt.date(2029, 3, 13)] == (1.0, 1)
     assert dt.date(2029, 3, 30) not in got  # still open when the input ends
+    assert dt.date(2029, 3, 20) in got
+    wrong = os.path.join(scratch_dir, "wrong")
+    jobs.stream_impossible_ids(spark, src, manifest, wrong, f"{ckpt}-wrong").awaitTermination()
+    assert [r.tweet_id for r in spark.read.parquet(wrong).collect()] == ["9000000000000000000"]
 
 
 def test_validation_outcome_when_all_rows_are_clean_or_bad(spark, scratch_dir):

@@ -113,3 +113,18 @@ def test_stop_list():
 def test_stop_words_ignore_case(spark):
     df = spark.createDataFrame([(["The", "virus", "NOT", "Spread", "rt"],)], "w array<string>")
     assert list(df.select(TK.remove_stop_words("w")).first()[0]) == ["virus", "Spread"]
+
+
+def test_long_runs_are_cleaned_quickly(spark):
+    import time
+
+    from postpulse.functions import text as T
+
+    # Made-up texts of 30,000 characters that make careless patterns search for minutes.
+    runs = ["https://" + c * 30_000 + end for c in (" ", ".", "/", "a ", "a.", "a/", "?a=b", "=") for end in ("!", "")]
+    runs += [":" + c * 30_000 for c in (")", "D", "/ ", "-")] + ["https://" + " " * 900 + "!"]
+    df = spark.createDataFrame([(r,) for r in runs], "t string")
+    start = time.time()
+    rows = df.select(T.strip_urls("t").alias("u"), T.strip_emoticons("t").alias("e"), T.clean_text("t").alias("c")).collect()
+    assert len(rows) == len(runs) and time.time() - start < 60
+    assert rows[0].u == runs[0] and rows[16].e == ""
