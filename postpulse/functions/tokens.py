@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 TOKEN_SPLIT_PATTERN = r"[^a-zA-Z0-9_]"
 NUM_BUCKETS = 10000
-HASH_SEED = 42
 
 # English and platform stop words (155 words): the apostrophe-free words of
 # Spark's default English list without cannot, could, ought and would, plus
@@ -64,67 +63,18 @@ def remove_stop_words(tokens: Column | str, stop_words=STOP_WORDS, lower_case: b
 
 def term_counts(tokens: Column | str) -> Column:
     """Per-row distinct terms with their counts, as array<struct<term, term_count>>,
-    in first-occurrence order."""
-    toks = _col(tokens)
-    return F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(
-            t.alias("term"),
-            F.size(F.filter(toks, lambda x: x == t)).cast("double").alias("term_count"),
-        ),
-    )
-
-
-# --- MurmurHash3 x86_32 ------------------------------------------------------
-
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
-    """MurmurHash3 x86_32 of ``data`` as a signed 32-bit integer."""
-    h = seed & _MASK
-    n = len(data)
-    end = n - n % 4
-    for i in range(0, end, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        k = _rotl((k * _C1) & _MASK, 15)
-        h ^= (k * _C2) & _MASK
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
-    if n % 4:
-        k = int.from_bytes(data[end:], "little")
-        k = _rotl((k * _C1) & _MASK, 15)
-        h ^= (k * _C2) & _MASK
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def term_bucket(term: str, num_buckets: int = NUM_BUCKETS) -> int:
-    """Bucket of one term (Python's % is already non-negative)."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-_BUCKET_CACHE: dict[str, int] = {}
-_BUCKET_CACHE_LIMIT = 1_000_000
-
-
-def cached_bucket(term: str, num_buckets: int = NUM_BUCKETS) -> int:
-    """``term_bucket`` with a per-process cache (terms repeat across rows)."""
-    if num_buckets != NUM_BUCKETS:
-        return term_bucket(term, num_buckets)
-    b = _BUCKET_CACHE.get(term)
-    if b is None:
-        if len(_BUCKET_CACHE) >= _BUCKET_CACHE_LIMIT:
-            _BUCKET_CACHE.clear()
-        b = _BUCKET_CACHE[term] = term_bucket(term)
-    return b
+    in the order of the terms. Equal terms are counted as runs of the sorted
+    tokens, so long rows cost little more than their sorting."""
+
+    def of_sorted(terms: Column) -> Column:
+        is_edge = lambda i: (i == 0) | (i == F.size(terms)) | (F.get(terms, i) != F.get(terms, i - 1))
+        edges = F.filter(F.sequence(F.lit(0), F.size(terms)), is_edge)
+        return F.get(F.transform(F.array(edges), lambda e: runs(terms, e)), F.lit(0))
+
+    def runs(terms: Column, edges: Column) -> Column:
+        starts = F.slice(edges, F.lit(1), F.size(edges) - 1)
+        count = lambda i, k: (F.get(edges, k + 1) - i).cast("double")
+        return F.transform(starts, lambda i, k: F.struct(F.get(terms, i).alias("term"), count(i, k).alias("term_count")))
+
+    # Bound to a variable, the sorted tokens are computed once per row.
+    return F.get(F.transform(F.array(F.array_sort(_col(tokens))), of_sorted), F.lit(0))

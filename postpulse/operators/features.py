@@ -4,14 +4,13 @@ bag of words and the most frequent terms per class.
 Two forms of the same features are offered:
 
 * Long tables, one row per (document, bucket or term), built from column
-  expressions. Per-row counting happens inside each task (the bucket hash runs
-  as an Arrow-batched pandas UDF), so the only shuffles are the per-bucket or
+  expressions and ``HashingTF``. Per-row counting happens inside each task, so the
+  only shuffles are the per-bucket or
   per-term aggregations, which partial-aggregate map-side. The IDF table has at
   most ``num_buckets`` rows and the vocabulary at most ``vocab_size``, so both
   are broadcast to the joins that weight the documents.
 * A Spark ML ``PipelineModel`` (tokenizer, stop words, ``HashingTF``, ``IDF``)
-  producing the sparse vectors the classifiers train on. Its buckets are the
-  same MurmurHash3 buckets as the long tables'.
+  producing the sparse vectors the classifiers train on, in the same buckets.
 """
 
 from __future__ import annotations
@@ -20,10 +19,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postpulse.functions import tokens as TK
-from postpulse.functions.tokens import cached_bucket
 
 NUM_BUCKETS = TK.NUM_BUCKETS
 MIN_DOC_FREQ = 5
@@ -39,61 +36,23 @@ def filtered_tokens(text) -> F.Column:
 DOC_COUNT_BUCKET = -1
 
 
-def _hash_batches(tokens_col: str, keep: list[str], num_buckets: int, with_doc_counts: bool):
-    """The per-partition function of :func:`hashed_counts_long`."""
-
-    def run(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for rb in batches:
-            toks = rb.column(rb.schema.get_field_index(tokens_col))
-            n = rb.num_rows
-            lengths = pc.fill_null(pc.list_value_length(toks), 0).to_numpy(zero_copy_only=False)
-            values = toks.flatten()
-            if len(values):
-                encoded = values.dictionary_encode()
-                vocab = encoded.dictionary.to_pylist()
-                per_term = np.fromiter((cached_bucket(t, num_buckets) for t in vocab), dtype=np.int64, count=len(vocab))
-                buckets = per_term[encoded.indices.to_numpy(zero_copy_only=False)]
-                rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-                keys, counts = np.unique(rows * num_buckets + buckets, return_counts=True)
-            else:
-                keys = np.zeros(0, dtype=np.int64)
-                counts = np.zeros(0, dtype=np.int64)
-            take = pa.array(keys // num_buckets)
-            cols = [rb.column(rb.schema.get_field_index(c)).take(take) for c in keep]
-            cols += [pa.array((keys % num_buckets).astype(np.int32)), pa.array(counts.astype(np.float64))]
-            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "bucket", "term_count"])
-            if with_doc_counts and n:
-                nulls = [pa.nulls(1, rb.schema.field(c).type) for c in keep]
-                marker = [pa.array([DOC_COUNT_BUCKET], pa.int32()), pa.array([float(n)])]
-                yield pa.RecordBatch.from_arrays(nulls + marker, names=[*keep, "bucket", "term_count"])
-
-    return run
-
-
 def hashed_counts_long(
     docs: DataFrame, tokens_col: str, keep: list[str], num_buckets: int = NUM_BUCKETS, with_doc_counts: bool = False
 ) -> DataFrame:
     """One row per (document, bucket with a positive count): ``keep``
     columns, bucket, term_count; collisions add up.
 
-    Runs per partition on Arrow batches (``mapInArrow``): the tokens of a
-    batch are flattened, each distinct term of the batch is hashed once and
-    (row, bucket) pairs are counted with one vectorised ``numpy.unique``; no
-    shuffle. With ``with_doc_counts`` every batch also yields one row with
-    bucket -1 whose term_count is the batch's number of documents (empty ones
-    included), so N comes from the same pass."""
-    fields = [docs.schema[c] for c in keep]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in fields]
-        + [T.StructField("bucket", T.IntegerType()), T.StructField("term_count", T.DoubleType())]
-    )
-    return docs.select(*keep, tokens_col).mapInArrow(
-        _hash_batches(tokens_col, keep, num_buckets, with_doc_counts), schema
-    )
+    These are the entries of the ``HashingTF`` vectors that the classifiers use.
+    With ``with_doc_counts`` every document, empty ones included, also yields a row
+    with bucket -1 and count 1, so N comes from the same pass."""
+    tokens = docs.select(*keep, F.coalesce(tokens_col, F.array().cast("array<string>")).alias("_tokens"))
+    hashed = HashingTF(numFeatures=num_buckets, inputCol="_tokens", outputCol="_vector").transform(tokens)
+    hashed = hashed.select(*keep, F.unwrap_udt("_vector").alias("_vector"))
+    entries = F.arrays_zip(F.col("_vector.indices").alias("bucket"), F.col("_vector.values").alias("term_count"))
+    if with_doc_counts:
+        document = F.struct(F.lit(DOC_COUNT_BUCKET).alias("bucket"), F.lit(1.0).alias("term_count"))
+        entries = F.concat(F.array(document), entries)
+    return hashed.select(*keep, F.inline(entries))
 
 
 def hashed_term_counts(docs: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame:

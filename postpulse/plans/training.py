@@ -112,7 +112,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     read by both the IDF and the weighting."""
     keep = ["id_str", "fetched_at"]
     counts = FT.hashed_counts_long(_post_docs(spark, data_dir), "filtered", keep, with_doc_counts=True)
-    counts = counts.checkpoint(eager=True)
+    path = shared_dir(spark, "term-counts", fresh=True)
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
     return FT.tfidf(FT.document_counts(counts), FT.idf_from_counts(counts))
 
 

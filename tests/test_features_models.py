@@ -13,14 +13,13 @@ from postpulse.plans import training as T
 BUCKETS = {"a": 6467, "mask": 8733, "virus": 2301, "topic19": 9728, "lockdown": 990, "covid19": 8506}
 
 
-def test_term_buckets_match_spark_hashing_tf(spark):
-    htf = HashingTF(numFeatures=10000)
-    for term, bucket in BUCKETS.items():
-        assert TK.term_bucket(term) == bucket == htf.indexOf(term)
-    # Made-up terms of every UTF-8 length class and tail length.
-    words = ["", "x", "ab", "abc", "abcd", "abcde", "café", "日本語", "🎉ok", "a" * 37]
-    for w in words:
-        assert TK.term_bucket(w) == htf.indexOf(w), w
+def test_term_buckets_are_the_published_ones(spark):
+    # A null and an empty list are documents without entries.
+    docs = spark.createDataFrame([([*BUCKETS, "a"],), ([],), (None,)], "filtered array<string>")
+    got = {r.bucket: r.term_count for r in FT.hashed_term_counts(docs, "filtered", []).collect()}
+    assert got == {b: 2.0 if term == "a" else 1.0 for term, b in BUCKETS.items()}
+    counts = FT.hashed_counts_long(docs, "filtered", [], with_doc_counts=True)
+    assert counts.where(F.col("bucket") == FT.DOC_COUNT_BUCKET).count() == 3
 
 
 def test_bucket_counts_match_hashing_tf_vectors(spark, odd_dir):
@@ -58,10 +57,11 @@ def test_idf_golden(spark):
     docs = [["all"] + (["five"] if i < 5 else []) + (["four"] if i < 4 else []) for i in range(8)]
     df = spark.createDataFrame([(d,) for d in docs], "filtered array<string>")
     got = {r.bucket: (r.doc_freq, r.idf) for r in FT.idf_weights(df, "filtered").collect()}
-    assert got[TK.term_bucket("all")] == (8, 0.0)
-    assert got[TK.term_bucket("five")][0] == 5
-    assert math.isclose(got[TK.term_bucket("five")][1], math.log(9 / 6))
-    assert got[TK.term_bucket("four")] == (4, 0.0)
+    bucket = HashingTF(numFeatures=10000).indexOf
+    assert got[bucket("all")] == (8, 0.0)
+    assert got[bucket("five")][0] == 5
+    assert math.isclose(got[bucket("five")][1], math.log(9 / 6))
+    assert got[bucket("four")] == (4, 0.0)
 
 
 def test_vocabulary_and_top_terms_against_brute_force(spark):
@@ -256,3 +256,30 @@ def test_only_labels_and_vectors_are_cached(spark, mid_dir):
     training.MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before + 1
     prep.release()
+
+
+def test_term_counts_of_one_row(spark):
+    from collections import Counter
+
+    rows = [["b", "a", "b", "", "b"], ["x"], [], None, [str(i % 700) for i in range(30_000)]]
+    df = spark.createDataFrame([(r,) for r in rows], "t array<string>").select(TK.term_counts("t").alias("c"))
+    for tokens, r in zip(rows, df.collect()):
+        assert {x.term: x.term_count for x in r.c or []} == Counter(tokens or [])
+
+
+def test_model_comparison_preview_and_daily_predictions(spark, mid_dir):
+    compared = T.compare_models(spark, mid_dir).collect()
+    assert len(compared) == 6 and len({(r.features, r.model) for r in compared}) == 6
+    assert len({r.n_test for r in compared}) == 1 and all(0 < r.accuracy <= 1 for r in compared)
+
+    preview = T.prediction_preview(spark, mid_dir).collect()
+    test_ids = [r[0] for r in T.split_corpus(spark, mid_dir).where("split = 'test'").select("tweet_id").collect()]
+    assert len(preview) == 10
+    assert sorted(r.tweet_id for r in preview) == sorted(test_ids)[:10]
+
+    predicted = T.score_unlabeled_posts(spark, mid_dir)
+    daily = T.predicted_daily_label_mix(spark, mid_dir).groupBy("day").agg(F.sum("n_posts").alias("n")).collect()
+    from postpulse.functions.ids import day_of
+
+    want = predicted.groupBy(day_of("tweet_id").alias("day")).count().collect()
+    assert {r.day: r.n for r in daily} == {r.day: r[1] for r in want} and sum(r.n for r in daily) == predicted.count()
