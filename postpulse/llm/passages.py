@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.common import documents, small, text_key, written
 
-#: Where a unit ends: line breaks, and white space after a full stop or the like.
-UNIT_BREAK = re.compile(r"\s*\n\s*|(?<=[.!?…。！？])\s+")
+#: Where a unit ends: line breaks, and white space after a full stop or the like or
+#: before a capital. The capitals matter where a passage was put into a sentence.
+UNIT_BREAK = re.compile(r"\s*\n\s*|(?<=[.!?…。！？])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-Z]))")
 
 UNITS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("high", pa.int64()), ("low", pa.int64())])
 
