@@ -15,7 +15,7 @@ Eight rules, applied in this order by :func:`clean_text`:
 Nothing is trimmed, case-folded or collapsed; null stays null.
 
 Every rule is a native Spark expression (``regexp_replace`` / ``translate``).
-The link and emoticon patterns repeat groups, and Java's regex engine recurses
+The link pattern repeats groups, and Java's regex engine recurses
 once per repetition: a few thousand repetitions in one text overflow an
 executor thread's stack. Texts longer than :data:`JVM_SAFE_LENGTH` characters
 (a fraction of a percent of posts) are therefore cleaned by an Arrow-batched

@@ -6,9 +6,7 @@ gives 'caf' and emoji vanish.
 
 Buckets: a term's bucket is the 32-bit MurmurHash3 (x86 variant, seed 42) of
 its UTF-8 bytes, read as a signed integer, modulo the number of buckets made
-non-negative. This is the hashing of Spark ML's ``HashingTF``, so per-row
-bucket counts (built on Arrow batches in :mod:`postpulse.operators.features`)
-line up with the feature vectors the models see.
+non-negative, as Spark ML's ``HashingTF`` computes it.
 """
 
 from __future__ import annotations
