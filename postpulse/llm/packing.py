@@ -25,6 +25,9 @@ PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 #: Pieces of one length that are numbered together, about.
 GROUP_ROWS = 1_000
 
+#: Texts whose ids a task holds at once.
+BATCH_TEXTS = 500
+
 
 def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
@@ -102,8 +105,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Full windows, and rests with their ids."""
-        for batch in batches:
+        """Full windows, and rests with their ids, of a limited number of texts at a time."""
+        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
             rows, of = [], []
             for i, text in enumerate(batch.column(2)):
                 ids = np.append(encode(vocabulary, text.as_py()), np.uint32(end_id)).astype("<u4")
