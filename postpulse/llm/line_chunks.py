@@ -1,8 +1,8 @@
 """Removes multi-line chunks that repeat across documents.
 
 Chunk boundaries follow the content: a chunk ends where the rolling hash of the
-last lines falls on a chosen value, so a passage is cut at the same places
-wherever it stands. The first occurrence of a chunk stays; the others go once
+last lines is smaller than at the lines around, so a passage is cut at the same
+places wherever it stands. The first occurrence of a chunk stays; the others go once
 their text has been compared with it.
 """
 
@@ -18,27 +18,31 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
 
-def _ends(lines: Column, window: int, one_in: int) -> Column:
+def _ends(lines: Column, window: int) -> Column:
     """The numbers of the lines (from 1) that end a chunk; the last always does."""
 
-    def cut(hashes: Column) -> Column:
-        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - 1 - j) for j in range(window)])
-        inner = F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: F.pmod(rolling(i), F.lit(one_in)) == 0)
-        return F.array_union(inner, F.array(F.size(hashes)))
+    def rolling(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.xxhash64(*[F.get(hashes, i - j) for j in range(window)]))
 
-    return bound(F.transform(lines, lambda line: F.xxhash64(line)), cut)
+    def cut(rolled: Column) -> Column:
+        # Beyond the first and last line there is nothing to compare with, so these are not chosen.
+        least = lambda i: (F.get(rolled, i - 1) < F.get(rolled, i - 2)) & (F.get(rolled, i - 1) < F.get(rolled, i))
+        return F.array_union(F.filter(F.sequence(F.lit(1), F.size(rolled)), least), F.array(F.size(rolled)))
 
+    return bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: bound(rolling(hashes), cut))
 
-def line_chunks(docs: DataFrame, window: int = 2, one_in: int = 3) -> DataFrame:
+
+def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """The chunks of two or more lines of ``docs``: ``doc_id``, ``text_key``,
     ``first`` and ``last`` line (from 1), ``chunk`` (the text) and its ``digest``.
 
     A line ends a chunk if the hash of it and the ``window`` - 1 lines before
-    it is divisible by ``one_in``.
+    it is smaller than the hashes at the lines next to it. Two lines in a row are
+    never both smallest, so only a text's last line can be a chunk of its own.
     """
     return (
         docs.select("doc_id", text_key("text").alias("text_key"), _lines("text").alias("lines"))
-        .withColumn("ends", _ends(F.col("lines"), window, one_in))
+        .withColumn("ends", _ends(F.col("lines"), window))
         .select("doc_id", "text_key", "lines", "ends", F.posexplode("ends").alias("n", "last"))
         .withColumn("first", F.coalesce(F.get("ends", F.col("n") - 1), F.lit(0)) + 1)
         .where(F.col("last") > F.col("first"))
