@@ -85,12 +85,13 @@ class Classifier:
         return self.pipeline.transform(docs)
 
     def save(self, path: str) -> None:
-        """The pipeline under ``path``/pipeline, the classes as a small table beside it."""
+        """The pipeline under ``path``/pipeline, the classes as a small table beside it.
+        A model that is there already is not replaced."""
         from pyspark.sql import SparkSession
 
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         rows = SparkSession.getActiveSession().createDataFrame([(int(c),) for c in self.classes], "class INT")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/classes")
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
 
     @staticmethod
     def load(path: str) -> "Classifier":

@@ -15,14 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.ids import day_of
+from postpulse.functions.ids import day_of, parse_id
 from postpulse.functions.text import clean_text
 from postpulse.operators import corpus as C
 from postpulse.operators import features as FT
 from postpulse.operators import metrics as M
 from postpulse.operators import models as MD
 from postpulse.operators.layout import by_key, spread
-from postpulse.operators.posts import latest_post_versions
 from postpulse.operators.shards import shard_range
 from postpulse.sources import tables
 from postpulse.workspace import shared_dir
@@ -275,8 +274,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscored_posts(posts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Current post versions whose id_str equals no score row's tweet_id."""
-    latest = latest_post_versions(posts)
+    """``tweet_id``, ``id_str`` and ``full_text`` of the current post versions whose
+    id_str equals no score row's tweet_id."""
+    # The same copy as latest_post_versions takes, without carrying its other columns.
+    newest = F.min(F.struct((-F.unix_micros("fetched_at")).alias("age"), "id_str", "full_text")).alias("newest")
+    copies = posts.select(parse_id("id_str").alias("tweet_id"), "id_str", "full_text", "fetched_at")
+    latest = copies.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(newest).select("tweet_id", "newest.id_str", "newest.full_text")
     keys = scores.select(F.col("tweet_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return latest.join(keys, latest["id_str"] == keys["_k"], "left_anti")
 

@@ -2,8 +2,8 @@
 
 Everything lives under the cluster's shared checkpoint folder, read from the
 session (``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``), so
-it survives the loss of any executor. Nothing is ever written to a
-machine-local temporary folder.
+it survives the loss of any executor. Only a ``local[...]`` session without that
+setting uses a temporary folder, on the one machine that it runs on.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import tokens as TK
 from postpulse.operators import features as FT
 from postpulse.operators import metrics as M
+from postpulse.operators.posts import latest_post_versions
 from postpulse.plans import training as T
 
 BUCKETS = {"a": 6467, "mask": 8733, "virus": 2301, "topic19": 9728, "lockdown": 990, "covid19": 8506}
@@ -130,6 +131,8 @@ def test_ovr_summary_and_saved_model(spark, mid_dir, scratch_dir):
     assert {r["class"] for r in summary} <= {0, 1, 2, 3}
     clf = T.MD.Classifier.load(path)
     assert clf.classes == sorted(r["class"] for r in summary)
+    with pytest.raises(Exception, match="already exists"):
+        clf.save(path)
 
 
 def test_unscored_posts_are_scored_once(spark, mid_dir):
@@ -142,6 +145,15 @@ def test_unscored_posts_are_scored_once(spark, mid_dir):
     assert sorted(ids) == sorted(r.tweet_id for r in todo.select("tweet_id").collect())
 
 
+def test_unscored_posts_have_their_latest_text(spark, odd_dir):
+    posts, scores = T.tables.posts(spark, odd_dir), T.tables.scores(spark, odd_dir)
+    todo = T.unscored_posts(posts, scores)
+    latest = latest_post_versions(posts).select(todo.columns)
+    scored = {r.tweet_id for r in scores.select("tweet_id").collect()}
+    key = lambda r: tuple(map(str, r))
+    assert sorted(todo.collect(), key=key) == sorted((r for r in latest.collect() if r.id_str not in scored), key=key)
+
+
 @pytest.mark.parametrize("job,sql", [
     (T.top_terms_by_label, T.TOP_TERMS_BY_LABEL_SQL),
     (T.bag_of_words, T.BAG_OF_WORDS_SQL),

@@ -26,6 +26,11 @@ def test_shard_range_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(shard), GreaterThanOrEqual(shard,1), LessThanOrEqual(shard,5)]" in plan
 
 
+def test_duplicate_scores_take_one_shuffle_of_single_rows(spark, small_dir):
+    plan = _plan(quality.duplicate_score_ids(spark, small_dir))
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_hot_keys_are_pre_aggregated(spark, small_dir):
     for df in (quality.duplicate_score_ids(spark, small_dir), trends.daily_distinct_ids(spark, small_dir),
                quality.reconcile_ids(spark, small_dir)):
