@@ -2,7 +2,8 @@
 
 Chunk boundaries follow the content: a chunk ends where the rolling hash of the
 last lines is smaller than at the lines around, so a passage is cut at the same
-places wherever it stands. The first occurrence of a chunk stays; the others go once
+places wherever it stands. A longer run of equal lines has no such places and is cut
+into pairs, so that it repeats within itself. The first occurrence of a chunk stays; the others go once
 their text has been compared with it.
 """
 
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from postpulse.llm.common import bound, documents, small, text_key, written
 
 
+#: Equal lines in a row that are cut into pairs: the fewest that hold a pair twice.
+RUN = 4
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
@@ -24,12 +29,28 @@ def _ends(lines: Column, window: int) -> Column:
     def rolling(hashes: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.xxhash64(*[F.get(hashes, i - j) for j in range(window)]))
 
-    def cut(rolled: Column) -> Column:
+    def least(rolled: Column) -> Column:
         # Beyond the first and last line there is nothing to compare with, so these are not chosen.
-        least = lambda i: (F.get(rolled, i - 1) < F.get(rolled, i - 2)) & (F.get(rolled, i - 1) < F.get(rolled, i))
-        return F.array_union(F.filter(F.sequence(F.lit(1), F.size(rolled)), least), F.array(F.size(rolled)))
+        smaller = lambda i: (F.get(rolled, i - 1) < F.get(rolled, i - 2)) & (F.get(rolled, i - 1) < F.get(rolled, i))
+        return F.filter(F.sequence(F.lit(1), F.size(rolled)), smaller)
+
+    def cut(hashes: Column, runs: Column) -> Column:
+        # A run starts a chunk, and every second line of it ends one. Ends that would
+        # leave a single line before or after these are not chosen.
+        pairs = F.flatten(F.transform(runs, lambda r: F.concat(F.array(r["first"] - 1), F.sequence(r["first"] + 1, r["last"], F.lit(2)))))
+        near = F.flatten(F.transform(runs, lambda r: F.sequence(r["first"] - 2, r["last"] + (r["last"] - r["first"]) % 2)))
+        ends = F.array_union(F.array_except(bound(rolling(hashes), least), near), F.filter(pairs, lambda i: i > 0))
+        return F.array_sort(F.array_union(ends, F.array(F.size(hashes))))
+
+    return bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: bound(_runs(lines, hashes), lambda runs: cut(hashes, runs)))
+
 
-    return bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: bound(rolling(hashes), cut))
+def _runs(lines: Column, hashes: Column) -> Column:
+    """First and last line (from 1) of each run of ``RUN`` or more equal lines that are not blank."""
+    n = F.size(hashes)
+    firsts = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.get(hashes, i - 1) != F.get(hashes, i - 2)))
+    run = lambda starts: F.transform(starts, lambda first, k: F.struct(first.alias("first"), (F.coalesce(F.get(starts, k + 1), n + 1) - 1).alias("last")))
+    return F.filter(bound(firsts, run), lambda r: (r["last"] - r["first"] >= RUN - 1) & (F.trim(F.get(lines, r["first"] - 1)) != ""))
 
 
 def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
@@ -37,8 +58,9 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     ``first`` and ``last`` line (from 1), ``chunk`` (the text) and its ``digest``.
 
     A line ends a chunk if the hash of it and the ``window`` - 1 lines before
-    it is smaller than the hashes at the lines next to it. Two lines in a row are
-    never both smallest, so only a text's last line can be a chunk of its own.
+    it is smaller than the hashes at the lines next to it, or if it ends a pair in a
+    run of equal lines. Only a text's last line and a single line next to such a
+    run can be chunks of their own; these are left out.
     """
     return (
         docs.select("doc_id", text_key("text").alias("text_key"), _lines("text").alias("lines"))
