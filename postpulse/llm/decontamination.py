@@ -4,9 +4,10 @@ A document is compared with an item through windows as long as the item. Only
 windows that share a word shingle with the benchmark can reach the similarity
 asked for, so only those are formed. Their SimHash fingerprints are looked up
 in an index of the items' fingerprints, cut into blocks: of fingerprints that
-differ in at most ``RADIUS`` bits, at least one block differs in at most two, and
-the index holds each block with every choice of up to two bits flipped, so no
-such pair is missed. Candidates count if their shingles, each weighted by how
+differ in at most ``RADIUS`` bits, at least one block differs in at most ``FLIPS``,
+and the index holds each block with every choice of up to so many bits flipped, so
+no such pair is missed. The radius is wide enough for short items with a few words
+changed. Candidates count if their shingles, each weighted by how
 often it occurs, are similar enough.
 """
 
@@ -18,11 +19,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import bound, documents, small_blocks, text_key, without, words, written
+from postpulse.llm.common import bound, documents, small, small_blocks, text_key, without, words, written
 
 BLOCKS = 4
 BITS = 64 // BLOCKS
-RADIUS = 3 * BLOCKS - 1
+FLIPS = 4
+RADIUS = (FLIPS + 1) * BLOCKS - 1
 
 
 def _shingles(word_list: Column, k: int) -> Column:
@@ -92,20 +94,23 @@ def benchmark_matches(
         reduce(DataFrame.union, found).distinct().withColumn("d_print", _simhash(F.col("d_words"))), "windows"
     )
 
-    flips = [sum(1 << b for b in bits) for n in range(3) for bits in combinations(range(BITS), n)]
+    flips = [sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BITS), n)]
+    prints = written(wanted.withColumn("i_print", _simhash(F.col("i_words"))), "items")
+    # The index is many times as long as the items, so it holds no words.
     index = (
-        written(wanted.withColumn("i_print", _simhash(F.col("i_words"))), "items")
-        .select("*", F.posexplode(_blocks(F.col("i_print"))).alias("block", "exact"))
+        prints.select("n_words", "i_print", F.posexplode(_blocks(F.col("i_print"))).alias("block", "exact"))
         .select("*", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("flip"))
         .withColumn("value", F.col("exact").bitwiseXOR(F.col("flip")))
-        .drop("exact", "flip")
+        .select("n_words", "i_print", "block", "value")
     )
     candidates = (
         windows.select("*", F.posexplode(_blocks(F.col("d_print"))).alias("block", "value"))
         .join(index, ["n_words", "block", "value"])
         .where(F.bit_count(F.col("d_print").bitwiseXOR(F.col("i_print"))) <= RADIUS)
-        .select("doc_id", "text_key", "item_id", "start", "n_words", "d_words", "i_words")
+        .select("doc_id", "text_key", "start", "n_words", "d_words", "i_print")
         .distinct()
+        .join(small(prints), ["n_words", "i_print"])
+        .select("doc_id", "text_key", "item_id", "start", "n_words", "d_words", "i_words")
     )
     side = lambda column, in_doc: F.transform(
         _shingles(F.col(column), k), lambda s: F.struct(s.alias("s"), F.lit(in_doc).alias("d"), F.lit(1 - in_doc).alias("i"))
