@@ -81,8 +81,8 @@ def benchmark_matches(
         .where(F.col("at") <= F.size("w") - n)
         .withColumn("run", F.xxhash64(F.array(*[F.get("w", F.col("at") + i) for i in range(n)])))
         .join(F.broadcast(part.drop("run_words")), "run")
-        .withColumn("start", F.col("at") - F.col("i_at"))
-        .where((F.col("start") >= 0) & (F.col("start") < F.size("w")))
+        # An item that lacks its first words may begin a text.
+        .withColumn("start", F.greatest(F.col("at") - F.col("i_at"), F.lit(0)))
         .select("doc_id", "text_key", "start", "n_words", F.expr("slice(w, start + 1, n_words)").alias("d_words"))
         for n in lengths
         for part in small_blocks(places.where(F.col("run_words") == n), "run")
