@@ -17,6 +17,9 @@ from postpulse.llm.common import documents
 #: How the vocabulary's byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Marks the end of a text. It is one token, whose id follows the vocabulary's last.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def default_vocabulary() -> str:
     """The byte-level BPE ranks in the folder that TOKENIZER_DIR names."""
@@ -28,15 +31,16 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder, and each token's length in bytes."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
+    markers = {END_OF_TEXT: max(ranks.values()) + 1}
+    sizes = np.zeros(markers[END_OF_TEXT] + 1, np.int64)
+    for token, rank in [*ranks.items(), *markers.items()]:
         sizes[rank] = len(token)
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=markers), sizes
 
 
 def encode(path: str, text: str | None) -> np.ndarray:
     """The token ids of a text; null has none."""
-    return np.array(_encoding(path)[0].encode_ordinary(text or ""), np.uint32)
+    return np.array(_encoding(path)[0].encode(text or "", allowed_special={END_OF_TEXT}), np.uint32)
 
 
 def section_counts(path: str, text: str | None, separator: str = "\n") -> tuple[np.ndarray, np.ndarray]:
