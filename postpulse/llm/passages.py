@@ -19,9 +19,18 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.common import documents, small, text_key, written
 
-#: Where a unit ends: line breaks, and white space after a full stop or the like or
-#: before a capital. The capitals matter where a passage was put into a sentence.
-UNIT_BREAK = re.compile(r"\s*\n\s*|(?<=[.!?…。！？])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-Z]))")
+#: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese,
+#: Khmer, and Chinese and Japanese.
+PHRASED = r"\u0e00-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(rf"[{PHRASED}\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+
+#: Where a unit ends: line breaks, white space after a full stop or the like or before
+#: a capital, ideographic full stops, and white space in scripts that put it between
+#: phrases only. The capitals matter where a passage was put into a sentence.
+UNIT_BREAK = re.compile(
+    r"\s*\n\s*|(?<=[.!?…])\s+|(?<=[。！？｡])(?![。！？｡」』”’）])\s*|(?<=[。！？｡][」』”’）])\s*"
+    rf"|(?<=[{PHRASED}])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-Z]))"
+)
 
 UNITS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("high", pa.int64()), ("low", pa.int64())])
 
@@ -37,6 +46,15 @@ def units(text: str) -> Iterator[tuple[int, int, str]]:
         yield start, len(text), text[start:]
 
 
+def count_words(unit: str) -> int:
+    """Words between white space; each letter counts as one where a script has no
+    spaces between words."""
+    if unit.isascii() or not UNSPACED.search(unit):
+        return len(unit.split())
+    letters = sum(map(str.isalpha, "".join(UNSPACED.findall(unit))))
+    return letters + sum(any(map(str.isalnum, word)) for word in UNSPACED.sub(" ", unit).split())
+
+
 def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, keys = batch.column(0), batch.column(1)
@@ -45,7 +63,7 @@ def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for start, end, unit in units(text.as_py() or ""):
                 parts = unit.lower().split()
                 places.append((start, end))
-                words.append(len(parts))
+                words.append(count_words(unit))
                 digests.append(xxhash.xxh3_128_digest(" ".join(parts)))
             if not places:
                 continue
