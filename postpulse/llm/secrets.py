@@ -28,15 +28,24 @@ BASE = {
 }
 RANDOM = (r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
-#: Name: (alphabet in code order, pattern that its strings match). The first that fits is taken.
+#: Name: (alphabet in code order, pattern that its strings match). The first that fits
+#: is taken; the last fits every string that ``RANDOM`` finds.
 ENCODINGS = {
-    "hex": (digits + "abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$"),
-    "base32": (ascii_uppercase + "234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$"),
-    "base36": (digits + ascii_uppercase, r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$"),
-    "base64": (ascii_uppercase + ascii_lowercase + digits + "+/", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$"),
-    "base64url": (ascii_uppercase + ascii_lowercase + digits + "-_", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$"),
+    "decimal": (digits, r"^[0-9]+$"),
+    "hex": (digits + "abcdef", r"^[0-9a-f]+$"),
+    "upper hex": (digits + "ABCDEF", r"^[0-9A-F]+$"),
+    "base32": (ascii_uppercase + "234567", r"^[A-Z2-7]+$"),
+    "lower base32": (ascii_lowercase + "234567", r"^[a-z2-7]+$"),
+    "base36": (digits + ascii_uppercase, r"^[A-Z0-9]+$"),
+    "lower base36": (digits + ascii_lowercase, r"^[a-z0-9]+$"),
+    "base64": (ascii_uppercase + ascii_lowercase + digits + "+/", r"^[A-Za-z0-9+/]+$"),
+    "base64url": (ascii_uppercase + ascii_lowercase + digits + "-_", r"^[A-Za-z0-9_-]+$"),
+    "any": (ascii_uppercase + ascii_lowercase + digits + "+/-_", r""),
 }
 
+#: Hexadecimal groups, as in a UUID. The dashes are no part of what is tested.
+GROUPED = r"^(?:[0-9a-f]{4,}(?:-[0-9a-f]{4,})+|[0-9A-F]{4,}(?:-[0-9A-F]{4,})+)$"
+
 
 def pattern_spans(docs: DataFrame, patterns: dict[str, tuple[str, int, int]]) -> DataFrame:
     """Leftmost non-overlapping matches of each pattern: ``doc_id``,
@@ -82,8 +91,8 @@ def _tail(z: Column) -> Column:
 def randomness(tokens: DataFrame) -> DataFrame:
     """``tokens`` with an inferred encoding, plus ``p``: how likely a random
     string of that encoding does worse in the worst of the three tests, times
-    three. Strings that fit no encoding are dropped."""
-    token, n = F.col("found"), F.char_length("found").cast("double")
+    three."""
+    token, n = F.col("token"), F.char_length("token").cast("double")
     fits = [F.when(token.rlike(pattern), F.lit(alphabet)) for alphabet, pattern in ENCODINGS.values()]
     k = F.char_length("alphabet").cast("double")
     df = k - 1
@@ -101,14 +110,14 @@ def randomness(tokens: DataFrame) -> DataFrame:
     products = F.aggregate(at, F.lit(0.0), lambda s, i: s + F.get(x, i) * F.get(x, i - 1))
     variance = (k * k - 1) / 12
     return (
-        tokens.withColumn("alphabet", F.coalesce(*fits))
-        .where(F.col("alphabet").isNotNull())
+        tokens.withColumn("token", F.when(F.col("found").rlike(GROUPED), F.replace("found", F.lit("-"))).otherwise(F.col("found")))
+        .withColumn("alphabet", F.coalesce(*fits))
         .withColumn("codes", codes)
         .withColumn("uniform_z", (chi - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df)))
         .withColumn("runs_z", F.abs(runs - both / n - 1) / runs_sd)
         .withColumn("serial_z", F.abs(products / variance / F.sqrt(n - 1)))
         .withColumn("p", F.least(F.lit(1.0), 3 * F.least(_tail(F.greatest("uniform_z", F.lit(0.0))), 2 * _tail(F.col("runs_z")), 2 * _tail(F.col("serial_z")))))
-        .drop("codes", "alphabet", "uniform_z", "runs_z", "serial_z")
+        .drop("token", "codes", "alphabet", "uniform_z", "runs_z", "serial_z")
     )
 
 
