@@ -1,9 +1,9 @@
 """Extracts the main text of web pages.
 
-A page is cut into blocks. The first pass decides blocks by the page's own
-markup where that is plain (an article, a menu, a footer), else by stop-word
-density, length and link density. Short blocks stay open; the second pass gives
-them the label of the nearest decided neighbours.
+A page is cut into blocks. The first pass decides each by link density, length,
+stop-word density and the page's own markup: menus and footers are no main text, and
+what stands in an article is, unless it is mostly links. Short blocks stay open; the
+second pass gives them the label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.llm.stop_words import STOP_WORDS
+
 #: Comments, elements whose content is no text, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -32,40 +34,50 @@ HOLDERS = frozenset("html head body header footer nav aside main article section
 MAIN = frozenset("article main".split())
 OTHER = frozenset("head header footer nav aside form menu dialog select button fieldset".split())
 
-#: Words in class and id that mark other parts than the main text.
-OTHER_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])"""
-    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-list|cookies?|cookie-notice|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsored|subscribe|widget|complementary|contentinfo|search)(?![a-z])",
-    re.IGNORECASE,
-)
+#: Parts of a page that hold no main text, whatever stands in them. A form may hold the whole page.
+APART = OTHER - {"form"}
 
-#: Frequent short words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    "the of and to in is that for was on are as with at by this have from or an be it not he she they we you but his her their which were has had "
-    "der die das und ist ein eine nicht mit für auf den dem von zu im sich des als auch es an werden aus er hat dass sie "
-    "le la les et est un une des que qui dans pour pas sur avec ce il au par plus ne se sont du en "
-    "el los las y de que en un una por con no para su al lo como más del es".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: Classes, IDs and roles, as whole names, that mark other parts than the main text.
+OTHER_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments comment-list cookie cookies cookie-notice cookie-banner disqus "
+    "footer site-footer page-footer header site-header page-header login masthead menu main-menu modal nav navbar navigation main-nav site-nav newsletter "
+    "notice pagination popup promo related related-posts replies share share-buttons sharing sidebar signup social social-share sponsored subscribe widget "
+    "complementary contentinfo search".split()
 )
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+LINK_DENSITY, MAIN_LINK_DENSITY, SHORT, LONG, FEW_STOPS, MANY_STOPS = 0.2, 0.5, 70, 200, 0.30, 0.32
 
-LINK_DENSITY, SHORT, LONG, FEW_STOPS, MANY_STOPS = 0.2, 70, 200, 0.30, 0.32
+#: Where fewer words than this are stop words of any one language, the language is not known.
+KNOWN_STOPS = 0.25
 
 
-def blocks(html: str) -> Iterator[tuple[str, float, bool | None]]:
-    """Text, link density and what the markup says (True: main text, False: not,
-    None: nothing) of each block that is not blank."""
+def _named_other(attributes: str) -> bool:
+    return any(not OTHER_NAMES.isdisjoint((a or b or c).lower().split()) for a, b, c in NAMES.findall(attributes))
+
+
+def blocks(html: str) -> list[tuple[str, float, bool | None]]:
+    """Text, link density (0 for headings) and what the markup says (True: main text,
+    False: not, None: nothing) of each block that is not blank."""
+    found: list[tuple[str, float, int]] = []
     parts: list[str] = []
     linked = 0
-    in_link = False
-    holders: list[tuple[str, bool | None]] = []
+    in_link = heading = False
+    # Of each holder: its own label and the number of the one around it. The first is the page.
+    own: list[bool | None] = [None]
+    around = [0]
+    open_holders = [("", 0)]
 
-    def block() -> Iterator[tuple[str, float, bool | None]]:
+    def end_block() -> None:
         text = "".join(parts)
         text = " ".join((unescape(text) if "&" in text else text).split())
         if text:
-            yield text, linked / len(text), holders[-1][1] if holders else None
+            found.append((text, 0.0 if heading else linked / len(text), open_holders[-1][1]))
 
     at = 0
+    has_main = False
     for tag in MARKUP.finditer(html):
         piece = html[at : tag.start()]
         at = tag.end()
@@ -77,41 +89,66 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool | None]]:
             in_link = not tag[2]
         if not name or name in INLINE:
             continue
-        yield from block()
-        parts, linked = [], 0
+        end_block()
+        parts, linked, heading = [], 0, name in HEADINGS and not tag[2]
         if name not in HOLDERS:
             continue
         if tag[2]:
-            for i in range(len(holders) - 1, -1, -1):
-                if holders[i][0] == name:
-                    del holders[i:]
+            for i in range(len(open_holders) - 1, 0, -1):
+                if open_holders[i][0] == name:
+                    del open_holders[i:]
                     break
+            continue
+        if name in MAIN:
+            says = True
+            # What holds the main text is no other part, whatever its name. Later articles may be comments.
+            if (name == "main" or not has_main) and not any(holder in APART for holder, _ in open_holders):
+                has_main = True
+                for _, i in open_holders:
+                    own[i] = own[i] or None
         else:
-            says = holders[-1][1] if holders else None
-            if says is not False:
-                if name in OTHER or (tag[4] and name not in ("html", "body") and OTHER_NAMES.search(tag[4])):
-                    says = False
-                elif name in MAIN:
-                    says = True
-            holders.append((name, says))
+            says = False if name in OTHER or (tag[4] and name not in ("html", "body") and _named_other(tag[4])) else None
+        around.append(open_holders[-1][1])
+        own.append(says)
+        open_holders.append((name, len(own) - 1))
     parts.append(html[at:])
-    yield from block()
+    end_block()
+    for i in range(1, len(own)):
+        outer = own[around[i]]
+        own[i] = outer if own[i] is None or outer is False else own[i]
+    return [(text, links, own[i]) for text, links, i in found]
+
+
+def _stop_words(texts: list[str]) -> frozenset[str]:
+    """The stop words of the language of ``texts``; none if it is not known."""
+    words = _words(" ".join(texts))
+    share, language = max((sum(w in stops for w in words) / max(len(words), 1), language) for language, stops in STOP_WORDS.items())
+    return STOP_WORDS[language] if share >= KNOWN_STOPS else frozenset()
+
+
+def _words(text: str) -> list[str]:
+    return [w.strip(".,;:!?\"'()") for w in text.lower().split()]
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the main text, joined by single spaces; null has none."""
-    texts, labels = [], []
-    for text, links, says in blocks(html or ""):
-        texts.append(text)
-        if says is None:
-            words = text.lower().split()
-            stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-            if links > LINK_DENSITY:
-                says = False
-            elif len(text) >= SHORT and stops < FEW_STOPS:
-                says = False
-            elif len(text) >= LONG and stops >= MANY_STOPS:
+    found = blocks(html or "")
+    texts, labels = [text for text, _, _ in found], []
+    long = [text for text, links, says in found if says is None and links <= LINK_DENSITY and len(text) >= SHORT]
+    stop_words = _stop_words(long) if long else frozenset()
+    for text, links, says in found:
+        if links > (MAIN_LINK_DENSITY if says else LINK_DENSITY):
+            says = False
+        elif says is None and len(text) >= SHORT:
+            if not stop_words:
                 says = True
+            else:
+                words = _words(text)
+                stops = sum(w in stop_words for w in words) / len(words)
+                if stops < FEW_STOPS:
+                    says = False
+                elif len(text) >= LONG and stops >= MANY_STOPS:
+                    says = True
         labels.append(says)
     # Nearest decided label on each side; between different ones the nearer wins, at a tie the text stays.
     before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
