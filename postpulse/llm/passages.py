@@ -27,18 +27,23 @@ UNSPACED = re.compile(rf"[{PHRASED}\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff\U0002
 #: Where a unit ends: line breaks, white space after a full stop or the like or before
 #: a capital, ideographic full stops, and white space in scripts that put it between
 #: phrases only. The capitals matter where a passage was put into a sentence.
-UNIT_BREAK = re.compile(
+UNSPACED_BREAK = re.compile(
     r"\s*\n\s*|(?<=[.!?…])\s+|(?<=[。！？｡])(?![。！？｡」』”’）])\s*|(?<=[。！？｡][」』”’）])\s*"
     rf"|(?<=[{PHRASED}])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-Z]))"
 )
 
+#: The same for texts without such letters and full stops, which is faster.
+UNIT_BREAK = re.compile(r"\s*\n\s*|(?<=[.!?…])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-Z]))")
+IS_UNSPACED = re.compile(UNSPACED.pattern[:-2] + "。！？｡]")
+
 UNITS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("high", pa.int64()), ("low", pa.int64())])
 
 
 def units(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and text of each unit that is not blank."""
     start = 0
-    for gap in UNIT_BREAK.finditer(text):
+    breaks = UNSPACED_BREAK if not text.isascii() and IS_UNSPACED.search(text) else UNIT_BREAK
+    for gap in breaks.finditer(text):
         if gap.start() > start:
             yield start, gap.start(), text[start : gap.start()]
         start = gap.end()
