@@ -12,6 +12,9 @@ from postpulse.workspace import shared_dir
 #: Separators between words: every ASCII character but digits and letters.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: For ``bytes.translate``: ASCII letters in lower case, and a space for each character of ``WORD_BREAK``.
+_SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+
 #: Largest table, in rows of a few numbers and short strings, that is broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -25,6 +28,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_BREAK), "")
 
 
+def utf8_words(text: bytes) -> list[bytes]:
+    """The words of UTF-8 text, split at ``WORD_BREAK``; only A-Z are lower-cased."""
+    return text.translate(_SPACED).split()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared folder: computed once, with no
     lineage to repeat when an executor is lost."""
