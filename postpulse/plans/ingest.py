@@ -17,19 +17,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postpulse.operators.shards import shard_range
 from postpulse.sources import files, sinks, tables
 from postpulse.workspace import shared_dir
 
 
-def _shard_range(df: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    if first is not None:
-        df = df.where(F.col("shard") >= first)
-    if last is not None:
-        df = df.where(F.col("shard") <= last)
-    return df
-
-
 def id_lines_of(scores: DataFrame) -> DataFrame:
     """shard and value: each score row's tweet_id text exactly as stored,
     null as an empty line."""
@@ -44,14 +38,14 @@ def extract_ids(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    first: int | None = None,
-    last: int | None = None,
+    shards: tuple[int, int] | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Write the ID column of the score rows of shards ``first``..``last`` as
-    one text file per shard under ``target`` (a fresh shared folder by
-    default). Returns the rows written: shard, value."""
-    rows = id_lines_of(_shard_range(tables.scores(spark, data_dir), first, last))
+    """Write the ID column of the score rows of ``shards`` = (first, last), or of
+    all, as one text file per shard under ``target`` (a fresh shared folder by
+    default). A missing shard of the range is an error that names it, and nothing
+    is written. Returns the rows written: shard, value."""
+    rows = id_lines_of(tables.scores(spark, data_dir, shards))
     sinks.write_id_text(rows, target or shared_dir(spark, "ids", fresh=True), resume=resume)
     return rows
 
@@ -60,38 +54,47 @@ def flatten_posts(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    first: int | None = None,
-    last: int | None = None,
+    shards: tuple[int, int] | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Write text, ID and creation time of every fetched copy as one
-    tab-separated file with a header per shard under ``target``. Returns the
-    rows written: shard, full_text, id_str, created_at."""
-    rows = flat_posts(_shard_range(tables.posts(spark, data_dir), first, last))
+    tab-separated file with a header per shard under ``target``; ``shards`` as in
+    :func:`extract_ids`. Returns the rows written: shard, full_text, id_str, created_at."""
+    rows = flat_posts(tables.fetched_posts(spark, data_dir, shards))
     sinks.write_posts_tsv(rows, target or shared_dir(spark, "posts_tsv", fresh=True), resume=resume)
     return rows
 
 
 def flatten_post_files(
-    spark: SparkSession, jsonl_paths, target: str, resume: bool = False
+    spark: SparkSession, jsonl_paths, target: str, shards: tuple[int, int] | None = None, resume: bool = False
 ) -> list[int]:
     """The same job over raw JSON Lines files of fetched posts (declared
-    three-field schema, shard from each file's name). Returns the shards
-    written."""
+    three-field schema, shard from each file's name). With ``shards``, the input is
+    a folder, and only its files of that range are read; a missing one is an
+    error. Returns the shards written."""
+    if shards:
+        jsonl_paths = files.shard_files(spark, jsonl_paths, "posts", "jsonl", *shards)
     return sinks.write_posts_tsv(files.read_posts_jsonl(spark, jsonl_paths), target, resume=resume)
 
 
-def extract_id_files(spark: SparkSession, csv_paths, target: str, resume: bool = False) -> list[int]:
-    """``extract_ids`` over raw score CSV files (shard from each file's name)."""
+def extract_id_files(
+    spark: SparkSession, csv_paths, target: str, shards: tuple[int, int] | None = None, resume: bool = False
+) -> list[int]:
+    """``extract_ids`` over raw score CSV files (shard from each file's name);
+    ``shards`` as in :func:`flatten_post_files`."""
+    if shards:
+        csv_paths = files.shard_files(spark, csv_paths, "scores", "csv", *shards)
     return sinks.write_id_text(id_lines_of(files.read_scores_csv(spark, csv_paths)), target, resume=resume)
 
 
-def load_raw_posts(spark: SparkSession, jsonl_paths, posts_table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Load JSON Lines files of fetched posts: all posts, typed, into the Parquet
+def load_raw_posts(
+    spark: SparkSession, jsonl_paths, posts_table: str, quarantine: str, schema: T.StructType = files.FETCHED_POST_SCHEMA
+) -> tuple[DataFrame, DataFrame]:
+    """Load JSON Lines files of fetched posts: all posts, with the fields of ``schema``, into the Parquet
     table ``posts_table`` and lines that are not JSON objects, with their file, into
     ``quarantine``. Returns both tables; together they have a row for every line
     that is not blank."""
-    parsed = files.read_posts_jsonl(spark, jsonl_paths, keep_malformed=True, schema=files.FETCHED_POST_SCHEMA)
+    parsed = files.read_posts_jsonl(spark, jsonl_paths, keep_malformed=True, schema=schema)
     good, bad = files.good_posts(parsed), files.malformed_lines(parsed)
     good.write.mode("errorifexists").parquet(posts_table)
     bad.write.mode("errorifexists").parquet(quarantine)
@@ -123,31 +126,20 @@ FROM hydrated_posts"""
 SINK_IDS_TEXT_SQL = "SELECT shard, regexp_replace(value, '\\r$', '') AS value FROM id_lines"
 
 
-def _parse_range(text: str | None) -> tuple[int | None, int | None]:
-    if not text:
-        return None, None
-    a, _, b = text.partition("-")
-    return int(a), int(b or a)
-
-
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="postpulse.plans.ingest", description=__doc__.split("\n")[0])
     ap.add_argument("job", choices=["extract-ids", "flatten-posts"])
     src = ap.add_mutually_exclusive_group(required=True)
     src.add_argument("--data", help="folder of the input tables")
-    src.add_argument("--raw", help="raw input files: score CSVs (extract-ids) or post JSON Lines (flatten-posts)")
+    src.add_argument("--raw", help="raw input files: score CSVs (extract-ids) or post JSON Lines (flatten-posts); with --shards, their folder")
     ap.add_argument("--out", required=True, help="output folder (one sub-folder per shard)")
-    ap.add_argument("--shards", help="shard range such as 1-30")
+    ap.add_argument("--shards", help="shard range such as 1-30; a missing shard is an error")
     ap.add_argument("--resume", action="store_true", help="complete an interrupted run")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"postpulse {args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    if args.raw:
-        raw_job = extract_id_files if args.job == "extract-ids" else flatten_post_files
-        raw_job(spark, args.raw, args.out, args.resume)
-        return
-    first, last = _parse_range(args.shards)
-    job = extract_ids if args.job == "extract-ids" else flatten_posts
-    job(spark, args.data, args.out, first, last, args.resume)
+    jobs = {"extract-ids": (extract_ids, extract_id_files), "flatten-posts": (flatten_posts, flatten_post_files)}
+    job = jobs[args.job][bool(args.raw)]
+    job(spark, args.raw or args.data, args.out, shard_range(args.shards), args.resume)
 
 
 if __name__ == "__main__":

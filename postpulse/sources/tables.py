@@ -96,20 +96,25 @@ def id_lines(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None
     return read_id_text(spark, _raw(spark, data_dir, "ids", "txt", shards))
 
 
-def posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
-    """Fetched posts, of the files ``shards`` = (first, last) or of all. Posts that
-    were flattened to tab-separated files have only text, ID and creation time."""
+def fetched_posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """Fetched posts with all their fields, of the files ``shards`` = (first, last) or of all."""
     table = _select(spark, data_dir, HYDRATED_POSTS, "posts", shards)
     if table is not None:
         return table
-    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl, read_posts_tsv
+    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl
 
-    flattened = _ingested(spark, data_dir, "posts", shards)
-    if flattened:
-        return read_posts_tsv(spark, flattened)
     df = read_posts_jsonl(spark, _raw(spark, data_dir, "posts", "jsonl", shards), schema=FETCHED_POST_SCHEMA)
     return df.select(*[f.name for f in FETCHED_POST_SCHEMA.fields], "shard")
 
 
+def posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
+    """Fetched posts, of the files ``shards`` = (first, last) or of all. Posts that
+    were flattened to tab-separated files have only text, ID and creation time."""
+    from postpulse.sources.files import read_posts_tsv
+
+    flattened = None if has_table(spark, data_dir, HYDRATED_POSTS) else _ingested(spark, data_dir, "posts", shards)
+    return read_posts_tsv(spark, flattened) if flattened else fetched_posts(spark, data_dir, shards)
+
+
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SHARD_MANIFEST)

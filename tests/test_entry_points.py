@@ -3,6 +3,9 @@
 import csv
 import os
 
+import pytest
+
+from postpulse.operators.shards import MissingShardError
 from postpulse.plans import ingest, training, trends
 from postpulse.sources import files
 
@@ -54,3 +57,38 @@ def test_training_job_saves_model_and_metrics(spark, mid_dir, scratch_dir):
     assert metrics.n_train > 0 and 0 <= metrics.accuracy <= 1
     clf = training.MD.Classifier.load(f"{out}/model")
     assert clf.classes
+
+
+def test_ingest_of_a_shard_range_needs_every_shard(spark, small_dir, scratch_dir):
+    raw = os.path.join(scratch_dir, "raw")
+    os.makedirs(raw)
+    # Made-up raw files of shards 1, 2 and 4.
+    for n in (1, 2, 4):
+        with open(os.path.join(raw, f"scores_{n:02d}.csv"), "w") as fh:
+            fh.write(f"{n},0.5\n")
+        with open(os.path.join(raw, f"posts_{n:02d}.jsonl"), "w") as fh:
+            fh.write(f'{{"id_str": "{n}"}}\n')
+    for source in ("--raw", "--data"):
+        for job in ("extract-ids", "flatten-posts"):
+            out = os.path.join(scratch_dir, f"{job}{source}")
+            with pytest.raises(FileNotFoundError, match="shard.*3"):
+                ingest.main([job, source, raw, "--out", out, "--shards", "1-4"])
+            assert not os.path.exists(out)
+            ingest.main([job, source, raw, "--out", out, "--shards", "1-2"])
+            assert sorted(d for d in os.listdir(out) if d.startswith("shard=")) == ["shard=1", "shard=2"]
+    table = os.path.join(scratch_dir, "table")
+    scores = spark.read.parquet(f"{small_dir}/post_scores.parquet")
+    scores.where("shard <> 7").write.parquet(f"{table}/post_scores.parquet")
+    spark.read.parquet(f"{small_dir}/shard_manifest.parquet").write.parquet(f"{table}/shard_manifest.parquet")
+    with pytest.raises(MissingShardError, match="7"):
+        ingest.main(["extract-ids", "--data", table, "--out", f"{table}/ids", "--shards", "6-8"])
+
+
+def test_flattening_resumes_inside_its_own_data_folder(spark, scratch_dir):
+    # Made-up raw posts of two shards; only the first was flattened before the stop.
+    for n in (1, 2):
+        with open(os.path.join(scratch_dir, f"posts_{n:02d}.jsonl"), "w") as fh:
+            fh.write(f'{{"id_str": "{n}"}}\n')
+    for shards in ("1-1", "1-2"):
+        ingest.main(["flatten-posts", "--data", scratch_dir, "--out", f"{scratch_dir}/posts", "--shards", shards, "--resume"])
+    assert sorted(r.id_str for r in files.read_posts_tsv(spark, f"{scratch_dir}/posts").collect()) == ["1", "2"]

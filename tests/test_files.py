@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.operators import shards
 from postpulse.plans import ingest
 from postpulse.sources import files, sinks, tables
 
@@ -133,3 +134,14 @@ def test_appending_twice_doubles_every_line(spark, odd_dir, scratch_dir):
     twice = _multiset(files.read_id_text(spark, target), ["shard", "value"])
     assert twice == collections.Counter({k: 2 * v for k, v in once.items()})
     assert sum(once.values()) == ids.count()
+
+
+def test_shards_are_put_together_by_position(spark):
+    # Made-up shards that name their columns differently, the second in swapped order.
+    first = spark.createDataFrame([("1", 0.5), ("1", 0.5)], "tweet_id string, sentiment float")
+    second = spark.createDataFrame([("2", -1.0), (None, None)], "sentiment string, tweet_id float")
+    third = spark.createDataFrame([("3", 0.0)], "id string, value float")
+    both = shards.union_shards([first, second, third], first.schema)
+    assert both.columns == ["tweet_id", "sentiment"]
+    assert sorted(map(tuple, both.collect()), key=str) == [("1", 0.5), ("1", 0.5), ("2", -1.0), ("3", 0.0), (None, None)]
+    assert shards.union_shards([], first.schema).count() == 0
