@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_PURPOSE = "sample"
 SPLIT_PURPOSE = "split"
+FOLD_PURPOSE = "fold"
 
 
 def unit_hash(key: Column | str, purpose: str, seed: int = 0) -> Column:

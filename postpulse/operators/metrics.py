@@ -10,17 +10,22 @@ are 0). Weighted metrics are sums of w_c times the per-class value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def confusion(predictions: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
-    """label, prediction, n_rows for every pair that occurs."""
+def confusion(
+    predictions: DataFrame, label_col: str = "label", prediction_col: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """label, prediction, n_rows for every pair that occurs; with ``by``, within each
+    group of these columns, here and in the functions below."""
     return (
         predictions.select(
-            F.col(label_col).cast("int").alias("label"), F.col(prediction_col).cast("int").alias("prediction")
+            *by, F.col(label_col).cast("int").alias("label"), F.col(prediction_col).cast("int").alias("prediction")
         )
-        .groupBy("label", "prediction")
+        .groupBy(*by, "label", "prediction")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
@@ -29,25 +34,26 @@ def _ratio(num, den):
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
-def per_class(confusion_table: DataFrame) -> DataFrame:
+def per_class(confusion_table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """class, n_true, n_predicted, n_correct, precision, recall, f1 for each
     class occurring as a label or a prediction."""
     c = confusion_table
     as_true = c.select(
+        *by,
         F.col("label").alias("class"),
         F.col("n_rows").alias("t"),
         F.lit(0).cast("long").alias("p"),
         F.when(F.col("label") == F.col("prediction"), F.col("n_rows")).otherwise(0).alias("k"),
     )
     as_pred = c.select(
-        F.col("prediction").alias("class"), F.lit(0).cast("long").alias("t"), F.col("n_rows").alias("p"), F.lit(0).cast("long").alias("k")
+        *by, F.col("prediction").alias("class"), F.lit(0).cast("long").alias("t"), F.col("n_rows").alias("p"), F.lit(0).cast("long").alias("k")
     )
-    sums = as_true.unionByName(as_pred).groupBy("class").agg(
+    sums = as_true.unionByName(as_pred).groupBy(*by, "class").agg(
         F.sum("t").alias("n_true"), F.sum("p").alias("n_predicted"), F.sum("k").alias("n_correct")
     )
     precision = _ratio(F.col("n_correct"), F.col("n_predicted"))
     recall = _ratio(F.col("n_correct"), F.col("n_true"))
-    out = sums.select("class", "n_true", "n_predicted", "n_correct", precision.alias("precision"), recall.alias("recall"))
+    out = sums.select(*by, "class", "n_true", "n_predicted", "n_correct", precision.alias("precision"), recall.alias("recall"))
     f1 = F.when(
         F.col("precision") + F.col("recall") > 0,
         2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
@@ -55,10 +61,10 @@ def per_class(confusion_table: DataFrame) -> DataFrame:
     return out.withColumn("f1", f1)
 
 
-def summary(per_class_table: DataFrame) -> DataFrame:
-    """One row: n, accuracy, weighted_precision, weighted_recall, weighted_f1."""
+def summary(per_class_table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row (for each group): n, accuracy, weighted_precision, weighted_recall, weighted_f1."""
     n = F.sum("n_true")
-    return per_class_table.agg(
+    return per_class_table.groupBy(*by).agg(
         n.alias("n"),
         (F.sum("n_correct") / n).alias("accuracy"),
         (F.sum(F.col("n_true") * F.col("precision")) / n).alias("weighted_precision"),
@@ -67,5 +73,7 @@ def summary(per_class_table: DataFrame) -> DataFrame:
     )
 
 
-def classification_metrics(predictions: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
-    return summary(per_class(confusion(predictions, label_col, prediction_col)))
+def classification_metrics(
+    predictions: DataFrame, label_col: str = "label", prediction_col: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    return summary(per_class(confusion(predictions, label_col, prediction_col, by), by), by)

@@ -60,16 +60,14 @@ def label_back(classes: list[int]) -> SQLTransformer:
     )
 
 
-def _estimator(model: str, max_iter: int | None = None):
+def _estimator(model: str, **changed):
     common = {"featuresCol": "features", "labelCol": LABEL_INDEX, "predictionCol": PREDICTION_INDEX}
     if model == "svm_one_vs_rest":
-        params = dict(SVM_PARAMS, **({"maxIter": max_iter} if max_iter else {}))
-        return OneVsRest(classifier=LinearSVC(**params), parallelism=4, **common)
+        return OneVsRest(classifier=LinearSVC(**SVM_PARAMS | changed), parallelism=4, **common)
     if model == "logistic_regression":
-        params = dict(LOGISTIC_PARAMS, **({"maxIter": max_iter} if max_iter else {}))
-        return LogisticRegression(**params, **common)
+        return LogisticRegression(**LOGISTIC_PARAMS | changed, **common)
     if model == "naive_bayes":
-        return NaiveBayes(**NAIVE_BAYES_PARAMS, **common)
+        return NaiveBayes(**NAIVE_BAYES_PARAMS | changed, **common)
     raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
 
 
@@ -110,15 +108,15 @@ def fit_classifier(
     features: PipelineModel,
     model: str = "svm_one_vs_rest",
     classes: list[int] | None = None,
-    max_iter: int | None = None,
+    **changed,
 ) -> Classifier:
     """Fit ``model`` on rows that already carry ``features`` and ``label``;
-    ``max_iter`` overrides the model's iteration limit (e.g. 10 instead of 20
-    for the quicker logistic regression)."""
+    ``changed`` settings replace the model's own (such as ``maxIter=10`` for the
+    quicker logistic regression, or ``regParam``)."""
     classes = classes or seen_classes(train_features)
     # A table that has the index already is passed on as it is, so that its cache is used.
     indexed = train_features if LABEL_INDEX in train_features.columns else index_labels(train_features, classes)
-    fitted = _estimator(model, max_iter).fit(indexed)
+    fitted = _estimator(model, **changed).fit(indexed)
     return Classifier(PipelineModel(stages=[*features.stages, fitted, label_back(classes)]), classes)
 
 

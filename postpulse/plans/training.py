@@ -11,11 +11,15 @@ results are checkpointed before the caches are dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from statistics import fmean
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.ids import day_of, parse_id
+from postpulse.functions.keyhash import FOLD_PURPOSE, unit_hash
 from postpulse.functions.text import clean_text
 from postpulse.operators import corpus as C
 from postpulse.operators import features as FT
@@ -23,6 +27,7 @@ from postpulse.operators import metrics as M
 from postpulse.operators import models as MD
 from postpulse.operators.layout import by_key, spread
 from postpulse.operators.shards import shard_range
+from postpulse.plans import ingest
 from postpulse.sources import tables
 from postpulse.workspace import shared_dir
 
@@ -238,6 +243,20 @@ def train_and_evaluate(
     return _finish(_metrics_row(prep, metrics), [prep])
 
 
+def train_from_raw_files(
+    spark: SparkSession,
+    folder: str,
+    model_dir: str | None = None,
+    partitions: int | None = None,
+    shards: tuple[int, int] | None = None,
+) -> DataFrame:
+    """:func:`train_and_evaluate` over a folder of raw score and post files. The posts are
+    flattened first, to one tab-separated file a shard in the folder's ``posts``; shards
+    that are there already are not written again. A missing file of the range ``shards`` is an error."""
+    ingest.flatten_posts(spark, folder, f"{folder.rstrip('/')}/posts", shards, resume=True)
+    return train_and_evaluate(spark, folder, model_dir, partitions, shards)
+
+
 def _metrics_row(prep: _Prepared, metrics: DataFrame) -> DataFrame:
     return metrics.select(
         F.lit(prep.n_train).cast("long").alias("n_train"),
@@ -273,6 +292,68 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _finish(rows, prepared)
 
 
+def tune_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    reg_params: Sequence[float] = (0.01, 0.1, 1.0),
+    folds: int = 3,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Choose the L2 regularisation of the one-vs-rest SVM by cross-validation over
+    the train rows: reg_param, fold, n_fit, n_held_out, weighted_f1, selected.
+
+    All rows of a post ID share a fold, and features are fitted anew without the
+    fold. The value with the largest mean ``weighted_f1`` is selected, the smallest of equals. A model
+    with it is fitted on all train rows and saved under ``model_dir`` (a fresh shared
+    folder by default), next to its metrics on the test rows (``test_metrics``)."""
+    split = split_corpus(spark, data_dir)
+    train = split.where(F.col("split") == "train")
+    fold = F.floor(unit_hash("tweet_id", FOLD_PURPOSE) * folds).cast("int")
+    scores = []
+    for i in range(folds):
+        # A pass over the fold's features serves every setting.
+        prep = _Prepared(train.withColumn("split", F.when(fold == i, "test").otherwise("train")))
+        for reg in reg_params:
+            clf = MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes, regParam=reg)
+            m = M.classification_metrics(clf.transform(prep.test_rows)).first()
+            scores.append((float(reg), i, prep.n_train, m["n"] or 0, m["weighted_f1"]))
+        prep.release()
+    mean = {reg: fmean(f1 or 0.0 for r, _, _, _, f1 in scores if r == reg) for reg in map(float, reg_params)}
+    best = min(mean, key=lambda reg: (-mean[reg], reg))
+    prep = _Prepared(split)
+    clf = MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes, regParam=best)
+    model_dir = model_dir or shared_dir(spark, "models", "tuned_svm", fresh=True)
+    clf.save(model_dir)
+    _metrics_row(prep, M.classification_metrics(clf.transform(prep.test_rows))).write.parquet(f"{model_dir}/test_metrics")
+    prep.release()
+    schema = "reg_param double, fold int, n_fit long, n_held_out long, weighted_f1 double, selected boolean"
+    return spark.createDataFrame([(*row, row[0] == best) for row in scores], schema)
+
+
+def backtest_classifier(spark: SparkSession, data_dir: str, train_percent: int = 70) -> DataFrame:
+    """Train on the earlier days and measure each later day: day, n_train, n_test,
+    accuracy, weighted_f1.
+
+    Train days are the fewest first days that hold ``train_percent`` of the dated corpus
+    rows. Without later days the result is empty."""
+    shared_dir(spark)  # fails early when no shared folder is set
+    corpus = C.training_corpus(corpus_posts(spark, data_dir), corpus_scores(spark, data_dir))
+    dated = corpus.withColumn("day", day_of(parse_id("tweet_id"))).where("day IS NOT NULL").checkpoint(eager=True)
+    sizes = sorted(dated.groupBy("day").count().collect())
+    total, seen, cut = sum(n for _, n in sizes), 0, None
+    for cut, n in sizes:
+        seen += n
+        if 100 * seen >= train_percent * total:
+            break
+    if seen == total:
+        return spark.createDataFrame([], "day date, n_train long, n_test long, accuracy double, weighted_f1 double")
+    prep = _Prepared(dated.withColumn("split", F.when(F.col("day") <= F.lit(cut), "train").otherwise("test")))
+    clf = MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes)
+    metrics = M.classification_metrics(clf.transform(prep.test_rows), by=["day"])
+    out = metrics.select("day", F.lit(prep.n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "accuracy", "weighted_f1")
+    return _finish(out, [prep])
+
+
 def unscored_posts(posts: DataFrame, scores: DataFrame) -> DataFrame:
     """``tweet_id``, ``id_str`` and ``full_text`` of the current post versions whose
     id_str equals no score row's tweet_id."""
@@ -321,9 +402,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", required=True, help="output folder for model/ and metrics/")
     ap.add_argument("--shards", help="shard range, e.g. 1-4 (default: all shards)")
     ap.add_argument("--partitions", type=int, default=None, help="hash-partition the corpus by post ID")
+    ap.add_argument("--flatten", action="store_true", help="the folder holds raw files: flatten its posts first")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("postpulse train and evaluate").config("spark.ui.enabled", "false").getOrCreate()
-    metrics = train_and_evaluate(
+    job = train_from_raw_files if args.flatten else train_and_evaluate
+    metrics = job(
         spark, args.data, f"{args.out}/model", args.partitions, shard_range(args.shards)
     )
     metrics.write.mode("errorifexists").parquet(f"{args.out}/metrics")

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.operators import shifts
 from postpulse.operators import trends as T
+from postpulse.operators.quality import valid_scores
 from postpulse.operators.shards import shard_range
 from postpulse.plans import duck as D
 from postpulse.plans.ingest import id_lines_of
@@ -96,6 +98,11 @@ if __name__ == "__main__":
     main()
 
 
+def sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the level of the valid scores changes for good."""
+    return shifts.sentiment_shifts(valid_scores(tables.scores(spark, data_dir)))
+
+
 def rolling_sentiment_trend(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return T.rolling_sentiment(tables.scores(spark, data_dir), 7, tz)
 

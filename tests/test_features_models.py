@@ -295,3 +295,36 @@ def test_model_comparison_preview_and_daily_predictions(spark, mid_dir):
 
     want = predicted.groupBy(day_of("tweet_id").alias("day")).count().collect()
     assert {r.day: r.n for r in daily} == {r.day: r[1] for r in want} and sum(r.n for r in daily) == predicted.count()
+
+
+def test_tuning_selects_by_mean_score_and_saves_the_model(spark, mid_dir, scratch_dir):
+    rows = T.tune_classifier(spark, mid_dir, reg_params=(0.1, 100.0), folds=2, model_dir=f"{scratch_dir}/tuned").collect()
+    assert sorted((r.reg_param, r.fold) for r in rows) == [(0.1, 0), (0.1, 1), (100.0, 0), (100.0, 1)]
+    train = T.split_corpus(spark, mid_dir).where("split = 'train'")
+    assert {r.n_fit + r.n_held_out for r in rows} == {train.count()}
+    mean = {reg: sum(r.weighted_f1 for r in rows if r.reg_param == reg) for reg in (0.1, 100.0)}
+    assert {r.reg_param for r in rows if r.selected} == {max(mean, key=mean.get)}
+    assert T.MD.Classifier.load(f"{scratch_dir}/tuned").classes == [0, 1, 2, 3]
+    metrics = spark.read.parquet(f"{scratch_dir}/tuned/test_metrics").first()
+    assert metrics.n_train == train.count() and 0 < metrics.weighted_f1 <= 1
+
+
+def test_backtest_measures_the_later_days(spark, mid_dir):
+    rows = T.backtest_classifier(spark, mid_dir).collect()
+    corpus = T.C.training_corpus(T.corpus_posts(spark, mid_dir), T.corpus_scores(spark, mid_dir))
+    days = {r.day: r["count"] for r in corpus.groupBy(T.day_of(T.parse_id("tweet_id")).alias("day")).count().collect() if r.day}
+    total, train = sum(days.values()), {r.n_train for r in rows}
+    first = min(r.day for r in rows)
+    earlier = [n for day, n in sorted(days.items()) if day < first]
+    assert train == {sum(earlier)} and sum(earlier) >= 0.7 * total > sum(earlier[:-1])
+    assert {r.day: r.n_test for r in rows} == {day: n for day, n in days.items() if day >= first}
+    assert all(0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 for r in rows)
+
+
+def test_metrics_by_group_equal_those_of_each_group(spark):
+    # Made-up predictions of two groups.
+    rows = [("a", 0, 0), ("a", 0, 1), ("a", 1, 1), ("a", 1, 1), ("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("a", 3, 2), ("b", 1, 3), ("b", 3, 3)]
+    df = spark.createDataFrame(rows, "part string, label int, prediction int")
+    got = {r["part"]: tuple(r)[1:] for r in M.classification_metrics(df, by=["part"]).collect()}
+    assert all(got[g] == pytest.approx(tuple(M.classification_metrics(df.where(F.col("part") == g)).first())) for g in "ab")
+    assert [round(x, 6) for x in got["a"]] == [8, 0.75, 0.697917, 0.75, 0.688095]
