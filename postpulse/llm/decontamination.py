@@ -5,8 +5,9 @@ windows that share a word shingle with the benchmark can reach the similarity
 asked for, so only those are formed. Their SimHash fingerprints are looked up
 in an index of the items' fingerprints, cut into blocks: of fingerprints that
 differ in at most ``RADIUS`` bits, at least one block differs in at most ``FLIPS``,
-and the index holds each block with every choice of up to so many bits flipped, so
-no such pair is missed. The radius is wide enough for short items with a few words
+and each block is looked up with every choice of up to so many bits flipped, so
+no such pair is missed. Most of the bits are flipped in the index and one in the window: that takes far fewer rows
+than flipping them all on one side. The radius is wide enough for short items with a few words
 changed. Candidates count if their shingles, each weighted by how
 often it occurs, are similar enough.
 """
@@ -19,11 +20,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import bound, documents, small, small_blocks, text_key, without, words, written
+from postpulse.llm.common import BROADCAST_ROWS, bound, documents, small, small_blocks, text_key, without, words, written
 
 BLOCKS = 4
 BITS = 64 // BLOCKS
-FLIPS = 4
+ITEM_FLIPS, WINDOW_FLIPS = 3, 1
+FLIPS = ITEM_FLIPS + WINDOW_FLIPS
 RADIUS = (FLIPS + 1) * BLOCKS - 1
 
 
@@ -51,6 +53,20 @@ def _blocks(fingerprint: Column) -> Column:
     return F.array(*[F.shiftrightunsigned(fingerprint, BITS * i).bitwiseAND(mask) for i in range(BLOCKS)])
 
 
+def _index(prints: DataFrame, fingerprint: str, flips: int) -> DataFrame:
+    """``n_words``, the fingerprint and, for each of its blocks, every ``value`` that
+    differs in up to ``flips`` bits."""
+    masks = [sum(1 << b for b in bits) for n in range(flips + 1) for bits in combinations(range(BITS), n)]
+    flipped = F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks])).alias("flip")
+    return (
+        prints.select("n_words", fingerprint)
+        .distinct()
+        .select("n_words", fingerprint, F.posexplode(_blocks(F.col(fingerprint))).alias("block", "exact"))
+        .select("n_words", fingerprint, "block", "exact", flipped)
+        .select("n_words", fingerprint, "block", F.col("exact").bitwiseXOR(F.col("flip")).alias("value"))
+    )
+
+
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
 ) -> DataFrame:
@@ -94,21 +110,20 @@ def benchmark_matches(
         reduce(DataFrame.union, found).distinct().withColumn("d_print", _simhash(F.col("d_words"))), "windows"
     )
 
-    flips = [sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BITS), n)]
     prints = written(wanted.withColumn("i_print", _simhash(F.col("i_words"))), "items")
-    # The index is many times as long as the items, so it holds no words.
-    index = (
-        prints.select("n_words", "i_print", F.posexplode(_blocks(F.col("i_print"))).alias("block", "exact"))
-        .select("*", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("flip"))
-        .withColumn("value", F.col("exact").bitwiseXOR(F.col("flip")))
-        .select("n_words", "i_print", "block", "value")
-    )
-    candidates = (
-        windows.select("*", F.posexplode(_blocks(F.col("d_print"))).alias("block", "value"))
+    # Spark takes the index for as small as the items, so its true size decides.
+    index = _index(prints, "i_print", ITEM_FLIPS)
+    index = F.broadcast(index) if index.count() <= BROADCAST_ROWS else index.hint("merge")
+    near = written(
+        _index(windows, "d_print", WINDOW_FLIPS)
         .join(index, ["n_words", "block", "value"])
         .where(F.bit_count(F.col("d_print").bitwiseXOR(F.col("i_print"))) <= RADIUS)
-        .select("doc_id", "text_key", "start", "n_words", "d_words", "i_print")
-        .distinct()
+        .select("n_words", "d_print", "i_print")
+        .distinct(),
+        "near",
+    )
+    candidates = (
+        windows.join(small(near), ["n_words", "d_print"])
         .join(small(prints), ["n_words", "i_print"])
         .select("doc_id", "text_key", "item_id", "start", "n_words", "d_words", "i_words")
     )
