@@ -4,7 +4,8 @@ Chunk boundaries follow the content: a chunk ends where the rolling hash of the
 last lines is smaller than at the lines around, so a passage is cut at the same
 places wherever it stands. A longer run of equal lines has no such places and is cut
 into pairs, so that it repeats within itself. The first occurrence of a chunk stays; the others go once
-their text has been compared with it.
+their text has been compared with it. Chunks of a few words, such as closing brackets or
+blank lines, repeat by nature and all stay.
 """
 
 from __future__ import annotations
@@ -19,6 +20,14 @@ from postpulse.llm.common import bound, documents, small, text_key, written
 RUN = 4
 
 
+#: Fewest words of a chunk that is removed.
+MIN_WORDS = 5
+
+#: A word between white space; in scripts without spaces, each letter.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"(?U)[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
@@ -50,7 +59,7 @@ def _runs(lines: Column, hashes: Column) -> Column:
     n = F.size(hashes)
     firsts = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.get(hashes, i - 1) != F.get(hashes, i - 2)))
     run = lambda starts: F.transform(starts, lambda first, k: F.struct(first.alias("first"), (F.coalesce(F.get(starts, k + 1), n + 1) - 1).alias("last")))
-    return F.filter(bound(firsts, run), lambda r: (r["last"] - r["first"] >= RUN - 1) & (F.trim(F.get(lines, r["first"] - 1)) != ""))
+    return F.filter(bound(firsts, run), lambda r: (r["last"] - r["first"] >= RUN - 1) & F.get(lines, r["first"] - 1).rlike(r"(?U)\S"))
 
 
 def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
@@ -69,13 +78,12 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         .withColumn("first", F.coalesce(F.get("ends", F.col("n") - 1), F.lit(0)) + 1)
         .where(F.col("last") > F.col("first"))
         .select("doc_id", "text_key", "first", "last", F.array_join(F.expr("slice(lines, first, last - first + 1)"), "\n").alias("chunk"))
-        .where(F.trim("chunk") != "")
         .withColumn("digest", F.xxhash64("chunk"))
     )
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks that stand earlier already, in a document with a smaller ID or
+def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The chunks of at least ``min_words`` words that stand earlier already, in a document with a smaller ID or
     further up in the same one: ``doc_id``, ``text_key``, ``first``, ``last`` and
     ``kept_doc_id``, the document in which the chunk stays."""
     place = F.struct("doc_id", "text_key", "first")
@@ -83,7 +91,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     # Only chunks with a repeated digest carry their text through a shuffle. The
     # digests are written first, so that Spark can split the join at a frequent one.
     shared = written(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "digests")
-    found = written(chunks.join(small(shared), "digest"), "chunks")
+    found = chunks.join(small(shared), "digest").where(F.regexp_count("chunk", F.lit(WORD)) >= min_words)
+    found = written(found, "chunks")
     is_kept = place.eqNullSafe(F.col("kept"))
     kept = written(found.where(is_kept).select("digest", F.col("chunk").alias("kept_chunk")).distinct(), "kept-chunks")
     return (
@@ -94,8 +103,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with every multi-line chunk kept only where it stands first.
+def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with every multi-line chunk of ``min_words`` or more kept only where it
+    stands first.
 
     All rows and columns stay; ``text`` loses the repeated lines and may become
     empty. A null text stays null. ``n_chars``, if there is such a column, is
@@ -103,23 +113,24 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     document and keep the same lines; an empty table stays empty. Columns of any
     other name are passed through.
     """
-    repeated = written(repeated_chunks(docs), "repeated")
-    gone = (
-        repeated.groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("_gone"))
-        .withColumnsRenamed({"doc_id": "_gone_id", "text_key": "_gone_key"})
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (text_key("text") == F.col("_gone_key"))
-    numbers = F.flatten(F.transform("_gone", lambda chunk: F.sequence(chunk["first"], chunk["last"])))
+    repeated = written(repeated_chunks(docs, min_words), "repeated")
+    gone = repeated.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("chunks"))
+    rows, gone = docs.alias("rows"), small(gone, repeated.count()).alias("gone")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("gone.doc_id")) & (text_key("rows.text") == F.col("gone.text_key"))
+    numbers = F.flatten(F.transform("gone.chunks", lambda chunk: F.sequence(chunk["first"], chunk["last"])))
     left = bound(
-        _lines("text"),
+        _lines("rows.text"),
         lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), numbers), lambda i: F.get(lines, i - 1)),
     )
-    changed = F.col("_gone").isNotNull()
-    out = docs.join(small(gone, repeated.count()), same, "left").withColumn("text", F.when(changed, F.array_join(left, "\n")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    text = F.array_join(left, "\n")
+    changed = {"text": text, "n_chars": F.char_length(text)}
+    column = lambda f: F.col(f"rows.`{f.name}`")
+    return rows.join(gone, same, "left").select(
+        *[
+            F.when(F.col("gone.chunks").isNotNull(), changed[f.name].cast(f.dataType)).otherwise(column(f)).alias(f.name) if f.name in changed else column(f)
+            for f in docs.schema.fields
+        ]
+    )
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
