@@ -2,15 +2,18 @@
 
 A page is cut into blocks. The first pass decides each by link density, length,
 stop-word density and the page's own markup: menus and footers are no main text, and
-what stands in an article is, unless it is mostly links. Short blocks stay open; the
+what stands in an article is, unless it belongs to a group of links. Where a page has
+an article, other text is none. Short blocks stay open; the
 second pass gives them the label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,8 @@ from postpulse.llm.stop_words import STOP_WORDS
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+)>"
+    # A value in quotes may hold any character, but one with a "<" must end where a value can.
+    r"|<(/?)([a-z][\w:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>]))*+)>"
     r"|</?[a-z][^<>]*(?:>|\Z)|<[!?][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -34,6 +38,15 @@ HOLDERS = frozenset("html head body header footer nav aside main article section
 MAIN = frozenset("article main".split())
 OTHER = frozenset("head header footer nav aside form menu dialog select button fieldset".split())
 
+#: What heads a page is no main text; what heads an article is its title.
+HEADERS = frozenset("header site-header page-header masthead".split())
+
+#: Parts of class names and IDs, such as "sidebar-left", that do the same as a whole name, at either end.
+OTHER_PARTS = frozenset("advert advertisement comment comments consent cookie cookies gdpr newsletter sidebar sponsored".split())
+
+#: Parts that say something of a page's state, as in "no-sidebar" or "comments-open".
+STATES = frozenset("no not has have with without hide hidden is open closed enabled disabled count".split())
+
 #: Parts of a page that hold no main text, whatever stands in them. A form may hold the whole page.
 APART = OTHER - {"form"}
 
@@ -50,34 +63,47 @@ NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 
 LINK_DENSITY, MAIN_LINK_DENSITY, SHORT, LONG, FEW_STOPS, MANY_STOPS = 0.2, 0.5, 70, 200, 0.30, 0.32
 
+#: Links in a row that are a menu, also within an article and outside a list.
+LINK_GROUP = 3
+
 #: Where fewer words than this are stop words of any one language, the language is not known.
 KNOWN_STOPS = 0.25
 
 
-def _named_other(attributes: str) -> bool:
-    return any(not OTHER_NAMES.isdisjoint((a or b or c).lower().split()) for a, b, c in NAMES.findall(attributes))
+def _is_other(name: str) -> bool:
+    if name in OTHER_NAMES:
+        return True
+    parts = re.split("[-_]+", name)
+    return (parts[0] in OTHER_PARTS or parts[-1] in OTHER_PARTS) and STATES.isdisjoint(parts)
+
+
+def _named_other(attributes: str, in_main: bool) -> bool:
+    names = {name for a, b, c in NAMES.findall(attributes) for name in (a or b or c).lower().split()}
+    return any(_is_other(name) for name in (names - HEADERS if in_main else names))
 
 
-def blocks(html: str) -> list[tuple[str, float, bool | None]]:
-    """Text, link density (0 for headings) and what the markup says (True: main text,
-    False: not, None: nothing) of each block that is not blank."""
-    found: list[tuple[str, float, int]] = []
+def blocks(html: str) -> list[tuple[str, float, bool | None, bool]]:
+    """Text, link density (0 for headings), what the markup says (True: main text,
+    False: not, None: nothing) and whether it is a page's title, of each block that is not blank."""
+    found: list[tuple[str, float, int, bool]] = []
     parts: list[str] = []
     linked = 0
-    in_link = heading = False
+    in_link = heading = title = False
     # Of each holder: its own label and the number of the one around it. The first is the page.
     own: list[bool | None] = [None]
     around = [0]
     open_holders = [("", 0)]
+    n_open: Counter[str] = Counter()
+    lists: set[int] = set()
 
     def end_block() -> None:
         text = "".join(parts)
         text = " ".join((unescape(text) if "&" in text else text).split())
         if text:
-            found.append((text, 0.0 if heading else linked / len(text), open_holders[-1][1]))
+            found.append((text, 0.0 if heading else linked / len(text), open_holders[-1][1], title))
 
     at = 0
-    has_main = False
+    n_mains = 0
     for tag in MARKUP.finditer(html):
         piece = html[at : tag.start()]
         at = tag.end()
@@ -91,32 +117,43 @@ def blocks(html: str) -> list[tuple[str, float, bool | None]]:
             continue
         end_block()
         parts, linked, heading = [], 0, name in HEADINGS and not tag[2]
+        title = heading and name == "h1"
         if name not in HOLDERS:
             continue
         if tag[2]:
-            for i in range(len(open_holders) - 1, 0, -1):
-                if open_holders[i][0] == name:
-                    del open_holders[i:]
+            # Ends what was opened since, too. A stray end tag is passed over.
+            while n_open[name]:
+                last, _ = open_holders.pop()
+                n_open[last] -= 1
+                if last == name:
                     break
             continue
+        in_main = any(n_open[main] for main in MAIN)
         if name in MAIN:
             says = True
             # What holds the main text is no other part, whatever its name. Later articles may be comments.
-            if (name == "main" or not has_main) and not any(holder in APART for holder, _ in open_holders):
-                has_main = True
+            if (name == "main" and n_mains < 2 or not n_mains) and not any(n_open[holder] for holder in APART):
+                n_mains += 1
                 for _, i in open_holders:
                     own[i] = own[i] or None
+        elif name == "header" and in_main:
+            says = None
         else:
-            says = False if name in OTHER or (tag[4] and name not in ("html", "body") and _named_other(tag[4])) else None
+            says = False if name in OTHER or (tag[4] and name not in ("html", "body") and _named_other(tag[4], in_main)) else None
         around.append(open_holders[-1][1])
         own.append(says)
         open_holders.append((name, len(own) - 1))
+        n_open[name] += 1
+        if name in ("ul", "ol"):
+            lists.add(len(own) - 1)
     parts.append(html[at:])
     end_block()
     for i in range(1, len(own)):
         outer = own[around[i]]
         own[i] = outer if own[i] is None or outer is False else own[i]
-    return [(text, links, own[i]) for text, links, i in found]
+    # A list of nothing but links is a menu.
+    lists -= {i for _, links, i, _ in found if links <= MAIN_LINK_DENSITY}
+    return [(text, links, False if i in lists else own[i], title) for text, links, i, title in found]
 
 
 def _stop_words(texts: list[str]) -> frozenset[str]:
@@ -133,11 +170,15 @@ def _words(text: str) -> list[str]:
 def main_text(html: str | None) -> str:
     """The blocks of the main text, joined by single spaces; null has none."""
     found = blocks(html or "")
-    texts, labels = [text for text, _, _ in found], []
-    long = [text for text, links, says in found if says is None and links <= LINK_DENSITY and len(text) >= SHORT]
+    texts, labels = [text for text, _, _, _ in found], []
+    long = [text for text, links, says, _ in found if says is None and links <= LINK_DENSITY and len(text) >= SHORT]
     stop_words = _stop_words(long) if long else frozenset()
-    for text, links, says in found:
-        if links > (MAIN_LINK_DENSITY if says else LINK_DENSITY):
+    has_article = sum(len(text) for text, _, says, _ in found if says) >= LONG
+    # How many blocks in a row are mostly links: few of them may be part of a text.
+    groups = [(links, len(list(group))) for links, group in groupby(found, lambda b: b[1] > MAIN_LINK_DENSITY)]
+    in_group = [linked and n >= LINK_GROUP for linked, n in groups for _ in range(n)]
+    for (text, links, says, title), grouped in zip(found, in_group, strict=True):
+        if grouped if says else links > LINK_DENSITY or (says is None and has_article and not title):
             says = False
         elif says is None and len(text) >= SHORT:
             if not stop_words:
