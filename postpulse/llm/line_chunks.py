@@ -23,9 +23,13 @@ RUN = 4
 #: Fewest words of a chunk that is removed.
 MIN_WORDS = 5
 
-#: A word between white space; in scripts without spaces, each letter.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"(?U)[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+#: Scripts that put no space between words: each letter counts as one.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
+def _has_words(text: str, n: int) -> Column:
+    """Whether a text has ``n`` words; it is read no further than these."""
+    return F.col(text).rlike(rf"(?U)^\s*+(?:(?:[{UNSPACED}]|[^\s{UNSPACED}]++)\s*+){{{n}}}")
 
 
 def _lines(text: str) -> Column:
@@ -91,8 +95,9 @@ def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Only chunks with a repeated digest carry their text through a shuffle. The
     # digests are written first, so that Spark can split the join at a frequent one.
     shared = written(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "digests")
-    found = chunks.join(small(shared), "digest").where(F.regexp_count("chunk", F.lit(WORD)) >= min_words)
-    found = written(found, "chunks")
+    found = written(chunks.join(small(shared), "digest"), "chunks")
+    # Only now, as Spark would else look for words in all chunks before the join.
+    found = found.where(_has_words("chunk", min_words))
     is_kept = place.eqNullSafe(F.col("kept"))
     kept = written(found.where(is_kept).select("digest", F.col("chunk").alias("kept_chunk")).distinct(), "kept-chunks")
     return (
