@@ -56,7 +56,10 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch_dir):
     assert not upsert.merge_batch(spark, table, second, 1)
     got = sorted(tuple(r) for r in upsert.read_table(spark, table).collect())
     assert got == want
-    assert upsert.compact(spark, table)
+    # The newest table is a plain one with a row for each post.
+    newest = spark.read.parquet(versioned.committed_versions(spark, table)[1])
+    assert sorted(tuple(r) for r in newest.collect()) == want
+    assert upsert.merge_batch(spark, table, second.limit(0), 2)
     assert not upsert.merge_batch(spark, table, second, 1)
     assert sorted(tuple(r) for r in upsert.read_table(spark, table).collect()) == want
     by_id = {r[0]: r for r in got}
