@@ -3,14 +3,16 @@
 Key assignments, access keys and long hexadecimal strings are found by pattern.
 Other long strings are taken for secrets if they look random: the encoding is
 inferred from the characters used, and the characters are tested for uniformity
-(chi-squared), for the number of runs above and below the middle of the alphabet,
-and for correlation of neighbours. Strings for which randomness is rejected are
+(chi-squared), for the number of runs above and below the middle of the alphabet, for
+likeness to names and paths (long runs of capitals, small letters and digits, and many letters that
+are common in words), and for correlation of neighbours. Strings for which randomness is rejected are
 dropped; the limit is set per class of length by the Benjamini-Hochberg rule, so
 that among the strings dropped few are random, whatever their length.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 from math import pi
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -38,6 +40,7 @@ ENCODINGS = {
     "lower base32": (ascii_lowercase + "234567", r"^[a-z2-7]+$"),
     "base36": (digits + ascii_uppercase, r"^[A-Z0-9]+$"),
     "lower base36": (digits + ascii_lowercase, r"^[a-z0-9]+$"),
+    "letters": (ascii_uppercase + ascii_lowercase, r"^[A-Za-z]+$"),
     "base64": (ascii_uppercase + ascii_lowercase + digits + "+/", r"^[A-Za-z0-9+/]+$"),
     "base64url": (ascii_uppercase + ascii_lowercase + digits + "-_", r"^[A-Za-z0-9_-]+$"),
     "any": (ascii_uppercase + ascii_lowercase + digits + "+/-_", r""),
@@ -47,6 +50,20 @@ ENCODINGS = {
 GROUPED = r"^(?:[0-9a-f]{4,}(?:-[0-9a-f]{4,})+|[0-9A-F]{4,}(?:-[0-9A-F]{4,})+)$"
 
 
+#: For ``translate``: a character, and the one that stands for its class.
+CLASSES = (ascii_uppercase + ascii_lowercase + digits, "A" * 26 + "a" * 26 + "0" * 10)
+
+
+#: Letters that make up two thirds of most European texts, and a third of a random string.
+COMMON = "etaoinsr"
+
+
+def _same_class(alphabet: str) -> float:
+    """How likely two random characters of ``alphabet`` are of one class."""
+    sizes = Counter(alphabet.translate(str.maketrans(*CLASSES))).values()
+    return sum(size * size for size in sizes) / len(alphabet) ** 2
+
+
 def pattern_spans(docs: DataFrame, patterns: dict[str, tuple[str, int, int]]) -> DataFrame:
     """Leftmost non-overlapping matches of each pattern: ``doc_id``,
     ``text_key``, ``rank`` (of the kind), ``kind``, ``start``, ``end`` (code
@@ -90,10 +107,13 @@ def _tail(z: Column) -> Column:
 
 def randomness(tokens: DataFrame) -> DataFrame:
     """``tokens`` with an inferred encoding, plus ``p``: how likely a random
-    string of that encoding does worse in the worst of the three tests, times
-    three."""
+    string of that encoding does worse in the worst of the four tests, times
+    four."""
     token, n = F.col("token"), F.char_length("token").cast("double")
-    fits = [F.when(token.rlike(pattern), F.lit(alphabet)) for alphabet, pattern in ENCODINGS.values()]
+    fits = [
+        F.when(token.rlike(pattern), F.struct(F.lit(alphabet).alias("alphabet"), F.lit(_same_class(alphabet)).alias("same"), F.lit(sum(c in COMMON for c in alphabet.lower()) / len(alphabet)).alias("common")))
+        for alphabet, pattern in ENCODINGS.values()
+    ]
     k = F.char_length("alphabet").cast("double")
     df = k - 1
     # One pass over the string for each letter, so long strings take linear time.
@@ -109,15 +129,23 @@ def randomness(tokens: DataFrame) -> DataFrame:
     runs_sd = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
     products = F.aggregate(at, F.lit(0.0), lambda s, i: s + F.get(x, i) * F.get(x, i - 1))
     variance = (k * k - 1) / 12
+    same = F.size(F.filter(at, lambda i: F.get("classes", i) == F.get("classes", i - 1)))
+    common = n - F.char_length(F.translate("token", COMMON + COMMON.upper(), ""))
+    # How far a count lies above its mean. An alphabet in which it cannot vary says nothing.
+    above = lambda count, size, share: (count - size * share) / F.sqrt(F.greatest(size * share * (1 - share), F.lit(1e-9)))
     return (
         tokens.withColumn("token", F.when(F.col("found").rlike(GROUPED), F.replace("found", F.lit("-"))).otherwise(F.col("found")))
-        .withColumn("alphabet", F.coalesce(*fits))
+        .withColumn("encoding", F.coalesce(*fits))
+        .select("*", "encoding.*")
+        .withColumn("classes", F.split(F.translate("token", *CLASSES), ""))
         .withColumn("codes", codes)
         .withColumn("uniform_z", (chi - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df)))
         .withColumn("runs_z", F.abs(runs - both / n - 1) / runs_sd)
         .withColumn("serial_z", F.abs(products / variance / F.sqrt(n - 1)))
-        .withColumn("p", F.least(F.lit(1.0), 3 * F.least(_tail(F.greatest("uniform_z", F.lit(0.0))), 2 * _tail(F.col("runs_z")), 2 * _tail(F.col("serial_z")))))
-        .drop("token", "codes", "alphabet", "uniform_z", "runs_z", "serial_z")
+        .withColumn("name_z", (above(same, n - 1, F.col("same")) + above(common, n, F.col("common"))) / 2**0.5)
+        .withColumn("one_sided", _tail(F.greatest("uniform_z", "name_z", F.lit(0.0))))
+        .withColumn("p", F.least(F.lit(1.0), 4 * F.least("one_sided", 2 * _tail(F.col("runs_z")), 2 * _tail(F.col("serial_z")))))
+        .drop("token", "codes", "encoding", "alphabet", "same", "common", "classes", "uniform_z", "runs_z", "serial_z", "name_z", "one_sided")
     )
 
 
