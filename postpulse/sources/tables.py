@@ -16,6 +16,7 @@ take the place of the raw ID and post files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POST_SCORES = "post_scores"
 ID_LINES = "id_lines"
@@ -107,6 +108,17 @@ def fetched_posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] |
     return df.select(*[f.name for f in FETCHED_POST_SCHEMA.fields], "shard")
 
 
+def arriving_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched posts as :func:`fetched_posts` gives them, and the lines of raw files that are
+    not JSON objects: their text is in ``_corrupt_record``, which is null for posts."""
+    if has_table(spark, data_dir, HYDRATED_POSTS):
+        return read_table(spark, data_dir, HYDRATED_POSTS).withColumn("_corrupt_record", F.lit(None).cast("string"))
+    from postpulse.sources.files import FETCHED_POST_SCHEMA, read_posts_jsonl
+
+    paths = _raw(spark, data_dir, "posts", "jsonl", None)
+    return read_posts_jsonl(spark, paths, keep_malformed=True, schema=FETCHED_POST_SCHEMA).drop("_file")
+
+
 def posts(spark: SparkSession, data_dir: str, shards: tuple[int, int] | None = None) -> DataFrame:
     """Fetched posts, of the files ``shards`` = (first, last) or of all. Posts that
     were flattened to tab-separated files have only text, ID and creation time."""
