@@ -175,3 +175,18 @@ def test_streaming_sentiment_survives_restart(spark, scratch_dir, odd_dir):
     want = {r.day: (round(r.avg_sentiment, 9) if r.avg_sentiment is not None else None, r.n_scores)
             for r in T.daily_sentiment(batch).collect()}
     assert got == want
+
+
+def test_merge_shuffles_only_posts_of_the_days_in_the_batch(spark, scratch_dir, monkeypatch):
+    at = dt.datetime(2029, 6, 9)
+    # Made-up posts of three days, and a later copy of one of them.
+    ids = [_post_id(dt.datetime(2029, 6, day)) for day in (1, 2, 3)]
+    row = lambda i, text, hour: (i, int(i), "c", text, (7,), 0, 0, at + dt.timedelta(hours=hour), 1)
+    rows = [row(i, "old", 0) for i in ids]
+    upsert.create_table(latest_post_versions(_posts_frame(spark, rows)), f"{scratch_dir}/posts")
+    reduced, latest_of = [], upsert.latest_of
+    monkeypatch.setattr(upsert, "latest_of", lambda copies: reduced.append(copies.count()) or latest_of(copies))
+    upsert.merge_batch(spark, f"{scratch_dir}/posts", _posts_frame(spark, [row(ids[1], "new", 1)]), 1)
+    assert reduced == [1, 2]
+    got = {r.id_str: (r.full_text, r.n_copies) for r in upsert.read_table(spark, f"{scratch_dir}/posts").collect()}
+    assert got == {ids[0]: ("old", 1), ids[1]: ("new", 2), ids[2]: ("old", 1)}
