@@ -1,4 +1,5 @@
 import collections
+import gzip
 import os
 
 import pytest
@@ -145,3 +146,14 @@ def test_shards_are_put_together_by_position(spark):
     assert both.columns == ["tweet_id", "sentiment"]
     assert sorted(map(tuple, both.collect()), key=str) == [("1", 0.5), ("1", 0.5), ("2", -1.0), ("3", 0.0), (None, None)]
     assert shards.union_shards([], first.schema).count() == 0
+
+
+def test_gzipped_shard_files_are_read_like_plain_ones(spark, scratch_dir):
+    # Made-up post files, one of them gzipped.
+    with gzip.open(f"{scratch_dir}/posts_01.jsonl.gz", "wt") as fh:
+        fh.write('{"id_str": "1"}\n')
+    with open(f"{scratch_dir}/posts_02.jsonl", "w") as fh:
+        fh.write('{"id_str": "2"}\n')
+    for shards in (None, (1, 2)):
+        got = tables.fetched_posts(spark, scratch_dir, shards).select("shard", "id_str").collect()
+        assert sorted(map(tuple, got)) == [(1, "1"), (2, "2")]
