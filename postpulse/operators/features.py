@@ -165,6 +165,17 @@ def bag_of_words_pipeline(text_col: str = "full_text", vocab_size: int = VOCAB_S
     )
 
 
+def hashed_terms(docs: DataFrame, text_col: str = "full_text") -> DataFrame:
+    """``docs`` with ``rawFeatures``, the hashed term counts of :func:`tfidf_pipeline`. They do
+    not depend on the rows fitted on, so several fits can share them."""
+    *hashing, _ = tfidf_pipeline(text_col).getStages()
+    return PipelineModel(stages=hashing).transform(docs)
+
+
 def fit_features(train: DataFrame, kind: str = "tfidf", text_col: str = "full_text") -> PipelineModel:
+    """``kind`` is "tfidf", "bag_of_words", or "hashed_terms" for the TF-IDF of rows that
+    have their :func:`hashed_terms` already."""
+    if kind == "hashed_terms":
+        return Pipeline(stages=tfidf_pipeline(text_col).getStages()[-1:]).fit(train)
     pipe = tfidf_pipeline(text_col) if kind == "tfidf" else bag_of_words_pipeline(text_col)
     return pipe.fit(train)

@@ -309,15 +309,18 @@ def tune_classifier(
     split = split_corpus(spark, data_dir)
     train = split.where(F.col("split") == "train")
     fold = F.floor(unit_hash("tweet_id", FOLD_PURPOSE) * folds).cast("int")
+    # The texts are cut into terms once for all folds and settings.
+    terms = FT.hashed_terms(train).select("label", fold.alias("fold"), "rawFeatures").persist(StorageLevel.MEMORY_AND_DISK)
     scores = []
     for i in range(folds):
         # A pass over the fold's features serves every setting.
-        prep = _Prepared(train.withColumn("split", F.when(fold == i, "test").otherwise("train")))
+        prep = _Prepared(terms.withColumn("split", F.when(F.col("fold") == i, "test").otherwise("train")), "hashed_terms")
         for reg in reg_params:
             clf = MD.fit_classifier(prep.train, prep.features, "svm_one_vs_rest", prep.classes, regParam=reg)
             m = M.classification_metrics(clf.transform(prep.test_rows)).first()
             scores.append((float(reg), i, prep.n_train, m["n"] or 0, m["weighted_f1"]))
         prep.release()
+    terms.unpersist()
     mean = {reg: fmean(f1 or 0.0 for r, _, _, _, f1 in scores if r == reg) for reg in map(float, reg_params)}
     best = min(mean, key=lambda reg: (-mean[reg], reg))
     prep = _Prepared(split)

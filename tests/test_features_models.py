@@ -328,3 +328,12 @@ def test_metrics_by_group_equal_those_of_each_group(spark):
     got = {r["part"]: tuple(r)[1:] for r in M.classification_metrics(df, by=["part"]).collect()}
     assert all(got[g] == pytest.approx(tuple(M.classification_metrics(df.where(F.col("part") == g)).first())) for g in "ab")
     assert [round(x, 6) for x in got["a"]] == [8, 0.75, 0.697917, 0.75, 0.688095]
+
+
+def test_folds_share_the_hashed_terms(spark):
+    # Made-up texts; "rain" stands in enough of them to have a weight.
+    rows = [(f"rain today {'wind' * (i % 2)} n{i}",) for i in range(12)] + [(None,)]
+    docs = spark.createDataFrame(rows, "full_text string")
+    terms = FT.hashed_terms(docs)
+    shared = FT.fit_features(terms, "hashed_terms").transform(terms).select("full_text", "features").collect()
+    assert shared == FT.fit_features(docs).transform(docs).select("full_text", "features").collect()
