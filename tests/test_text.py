@@ -128,3 +128,9 @@ def test_long_runs_are_cleaned_quickly(spark):
     rows = df.select(T.strip_urls("t").alias("u"), T.strip_emoticons("t").alias("e"), T.clean_text("t").alias("c")).collect()
     assert len(rows) == len(runs) and time.time() - start < 60
     assert rows[0].u == runs[0] and rows[16].e == ""
+
+
+def test_each_pattern_stands_once_in_the_cleaning_rules(spark):
+    cleaned = spark.createDataFrame([("a",)], "t string").select(TX.clean_text("t").alias("t"))
+    plan = cleaned._jdf.queryExecution().analyzed().toString()
+    assert [plan.count(p) for p in (TX.URL_PATTERN, TX.EMOTICON_PATTERN)] == [1, 1]
