@@ -21,6 +21,14 @@ from postpulse.workspace import shared_dir
 TRAINING_CORPUS = "training_corpus"
 
 
+def _stored(texts: DataFrame) -> DataFrame:
+    """``texts`` as a table of known size: if it is small, as nearly always, Spark joins it
+    without a shuffle of all stored texts."""
+    path = shared_dir(texts.sparkSession, "withdrawn-texts", fresh=True)
+    texts.write.parquet(path)
+    return texts.sparkSession.read.schema(texts.schema).parquet(path)
+
+
 def withdraw_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the stored posts without withdrawn ones, and without reposts of them, to
     ``out`` (a fresh shared folder by default), under the names they have in
@@ -37,11 +45,11 @@ def withdraw_posts(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     if sinks.published_shards(spark, f"{data_dir}/posts"):
         flat = files.read_posts_tsv(spark, f"{data_dir}/posts")
-        nameless = W.texts_without_id(posts, withdrawn)
-        sinks.write_posts_tsv(W.without_withdrawn_texts(flat, "id_str", withdrawn, nameless), f"{out}/posts")
+        nameless = _stored(W.texts_without_id(posts, withdrawn))
+        sinks.write_posts_tsv(W.without_withdrawn_texts(flat, "id_str", withdrawn, nameless), f"{out}/posts", files_per_shard=None)
     if tables.has_table(spark, data_dir, TRAINING_CORPUS):
         corpus = tables.read_table(spark, data_dir, TRAINING_CORPUS)
-        nameless = W.texts_without_id(posts, withdrawn, clean_text("full_text"))
+        nameless = _stored(W.texts_without_id(posts, withdrawn, clean_text("full_text")))
         W.without_withdrawn_texts(corpus, "tweet_id", withdrawn, nameless).write.parquet(tables.table_path(out, TRAINING_CORPUS))
     return spark.read.schema(posts.schema).parquet(kept).select("id_str", "full_text", "fetched_at", "shard")
 

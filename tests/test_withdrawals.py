@@ -1,7 +1,9 @@
 import datetime as dt
 
+import pytest
+
 from postpulse.plans import ingest, withdrawals
-from postpulse.sources import files
+from postpulse.sources import files, sinks
 from tests.compare import assert_same_rows
 
 SCHEMA = "id_str string, full_text string, created_at string, retweeted_status_id_str string, fetched_at timestamp, shard int"
@@ -49,3 +51,14 @@ def test_no_posts(spark, scratch_dir):
 def test_matches_a_recursive_search(spark, mid_dir, odd_dir):
     for folder in (mid_dir, odd_dir):
         assert_same_rows(withdrawals.withdraw_posts(spark, folder), folder, withdrawals.WITHDRAW_POSTS_SQL)
+
+
+def test_post_files_are_rewritten_without_a_shuffle_of_their_texts(spark, scratch_dir, monkeypatch):
+    made_up_posts(spark).write.parquet(f"{scratch_dir}/in/hydrated_posts.parquet")
+    ingest.flatten_posts(spark, f"{scratch_dir}/in", f"{scratch_dir}/in/posts")
+    plans, write = [], sinks.write_posts_tsv
+    monkeypatch.setattr(sinks, "_spread_by_shard", lambda *_: pytest.fail("texts were dealt anew"))
+    monkeypatch.setattr(sinks, "write_posts_tsv", lambda df, *a, **k: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *a, **k))
+    withdrawals.withdraw_posts(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert files.read_posts_tsv(spark, f"{scratch_dir}/out/posts").count() == 6
